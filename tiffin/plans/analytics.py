@@ -300,18 +300,24 @@ def price_band_distribution(menu_master: DataFrame, band: int = 100) -> DataFram
 
 
 def rating_cost_correlation_by_city(restaurant: DataFrame) -> DataFrame:
-    """Per city: sample Pearson correlation of rating and cost (NULL if undefined)."""
+    """Per city: sample Pearson correlation of rating and cost (NULL if undefined).
+
+    Written as covariance over the product of standard deviations with a
+    NULL-on-zero division, so a city whose ratings or costs never vary gives
+    NULL instead of a division error under ANSI mode.
+    """
     pairs = restaurant.where(F.col("rating").isNotNull() & F.col("cost").isNotNull()).select(
         "city", F.col("rating").cast("double").alias("x"), F.col("cost").cast("double").alias("y")
     )
     agg = pairs.groupBy("city").agg(
         F.count(F.lit(1)).alias("pairs"),
-        F.corr("x", "y").alias("r"),
-        F.var_samp("x").alias("vx"),
-        F.var_samp("y").alias("vy"),
+        F.covar_samp("x", "y").alias("cov"),
+        F.stddev_samp("x").alias("sx"),
+        F.stddev_samp("y").alias("sy"),
     )
-    defined = (F.col("pairs") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
-    return agg.select("city", "pairs", F.when(defined, F.col("r")).alias("correlation"))
+    defined = (F.col("pairs") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0)
+    r = F.try_divide(F.col("cov"), F.col("sx") * F.col("sy"))
+    return agg.select("city", "pairs", F.when(defined, r).alias("correlation"))
 
 
 # ------------------------------------------------------------ integrity
