@@ -48,7 +48,8 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: str = "serial_no
     task first reduces its own copies of a key (partial aggregation): a key
     held by a third of all rows still ships one row per task to the shuffle.
     Remaining columns break ties, so the survivor is deterministic.  A NULL
-    key forms one group, like any other value.
+    key forms one group, like any other value.  Every column of ``df`` travels
+    through the shuffle, so project away unneeded columns first.
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys and c != order_by]

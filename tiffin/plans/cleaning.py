@@ -76,7 +76,8 @@ def clean_users(raw: DataFrame, keep_password: bool = False) -> DataFrame:
 
     The stored credential is withheld unless ``keep_password`` is set.
     """
-    kept = require_keys(dedupe_by_key(raw, ["user_id"]), ["user_id"])
+    source = raw if keep_password else raw.drop("password")
+    kept = require_keys(dedupe_by_key(source, ["user_id"]), ["user_id"])
     cols = [
         "user_id",
         trim_text("name").alias("name"),
