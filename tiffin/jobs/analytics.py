@@ -167,3 +167,8 @@ def key_cardinality_audit(spark: SparkSession, root: str, as_of=None) -> DataFra
         ("orders", "r_id", c.orders),
         ("restaurant", "id", c.restaurant),
     ])
+
+
+def restaurant_co_customer_similarity(spark: SparkSession, root: str) -> DataFrame:
+    """Five most similar restaurants per restaurant by shared customers."""
+    return A.restaurant_co_customer_similarity(Cleaned(spark, root).raw.orders)

@@ -562,3 +562,47 @@ UNION ALL SELECT 'users', 'user_id', count(*) FROM (SELECT DISTINCT user_id FROM
 UNION ALL SELECT 'orders', 'r_id', count(*) FROM (SELECT DISTINCT r_id FROM orders)
 UNION ALL SELECT 'restaurant', 'id', count(*) FROM (SELECT DISTINCT id FROM restaurant)
 """
+
+
+def restaurant_co_customer_similarity(raw_orders: DataFrame, top: int = 5, pairs_per_task: int | None = None
+                                      ) -> DataFrame:
+    """For each restaurant, the ``top`` partners whose customer sets overlap it most.
+
+    Shared customers come from the blocked sparse product in
+    :mod:`tiffin.operators.cooccurrence` (never a per-customer pair list);
+    Jaccard = shared / (customers of both - shared).  Ranked by Jaccard
+    descending, then partner id.
+    """
+    from tiffin.operators.cooccurrence import PAIRS_PER_TASK, shared_members
+
+    links = raw_orders.where(F.col("r_id").isNotNull() & F.col("user_id").isNotNull()).select("r_id", "user_id")
+    shared = shared_members(links, "r_id", "user_id", pairs_per_task or PAIRS_PER_TASK)
+    sizes = links.distinct().groupBy("r_id").agg(F.count(F.lit(1)).alias("customers"))
+    both_ways = shared.select(F.col("a").alias("r_id"), F.col("b").alias("other_r_id"), "shared").unionByName(
+        shared.select(F.col("b").alias("r_id"), F.col("a").alias("other_r_id"), "shared")
+    )
+    mine = sizes.select("r_id", F.col("customers").alias("n_self"))
+    theirs = sizes.select(F.col("r_id").alias("other_r_id"), F.col("customers").alias("n_other"))
+    scored = both_ways.join(mine, "r_id").join(theirs, "other_r_id").withColumn(
+        "jaccard", F.col("shared") / (F.col("n_self") + F.col("n_other") - F.col("shared"))
+    )
+    w = Window.partitionBy("r_id").orderBy(F.col("jaccard").desc(), F.col("other_r_id").asc())
+    return (
+        scored.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= top)
+        .select("r_id", "rank", "other_r_id", F.col("shared").alias("shared_customers"), "jaccard")
+    )
+
+
+RESTAURANT_CO_CUSTOMER_SIMILARITY_SQL = """
+WITH links AS (SELECT DISTINCT r_id, user_id FROM raw_orders WHERE r_id IS NOT NULL AND user_id IS NOT NULL),
+sizes AS (SELECT r_id, count(*) AS n FROM links GROUP BY r_id),
+shared AS (SELECT x.r_id AS r_id, y.r_id AS other_r_id, count(*) AS shared_customers
+           FROM links x JOIN links y ON x.user_id = y.user_id AND x.r_id <> y.r_id GROUP BY 1, 2),
+scored AS (SELECT s.*, s.shared_customers / (a.n + b.n - s.shared_customers) AS jaccard
+           FROM shared s JOIN sizes a ON a.r_id = s.r_id JOIN sizes b ON b.r_id = s.other_r_id)
+SELECT r_id, rank, other_r_id, shared_customers, jaccard FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY r_id ORDER BY jaccard DESC, other_r_id) AS INTEGER) AS rank
+  FROM scored)
+WHERE rank <= 5
+"""
