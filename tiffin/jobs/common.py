@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tiffin.operators.relational import spread_rows
 from tiffin.plans import cleaning
 from tiffin.settings import resolve_as_of
 from tiffin.sources.raw import RawInputs
@@ -41,4 +42,4 @@ class Cleaned:
 
     @cached_property
     def orders(self) -> DataFrame:
-        return cleaning.clean_orders(self.raw.orders, self.as_of)
+        return cleaning.clean_orders(spread_rows(self.raw.orders), self.as_of)

@@ -104,3 +104,19 @@ def left_join_using(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
 def group_by_keys(df: DataFrame, keys: Sequence[str | Column], measures: Sequence[Column]) -> DataFrame:
     """Group by columns or aliased expressions; NULL is its own group."""
     return df.groupBy(*keys).agg(*measures)
+
+
+def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks when the input has fewer.
+
+    An export stored as one large file or row group is scanned by one task,
+    and everything row-wise after it would run on one core.  Only then are
+    rows redistributed round-robin (default: the cluster's default
+    parallelism); an input already split into enough partitions is returned
+    unchanged, so large exports pay no extra shuffle.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.operators import audit
+from tiffin.operators.relational import spread_rows
 from tiffin.plans import cleaning, marts
 from tiffin.sinks import jdbc
 from tiffin.sinks.contract import check_contract, conform_to_contract
@@ -39,7 +41,7 @@ def clean_all(raw: RawInputs, as_of) -> dict[str, DataFrame]:
         "restaurant": cleaning.clean_restaurant(raw.restaurant),
         "menu": cleaning.clean_menu(raw.menu),
         "users": cleaning.clean_users(raw.users),
-        "orders": cleaning.clean_orders(raw.orders, as_of),
+        "orders": cleaning.clean_orders(spread_rows(raw.orders), as_of),
     }
 
 
@@ -68,9 +70,19 @@ def summaries(cleaned: Mapping[str, DataFrame], rows: Mapping[str, int] | None =
     }
 
 
-def write_layer(tables: Mapping[str, DataFrame], root: str, layer: str) -> dict[str, int]:
-    """Write each table to ``root/layer/<table>``; return rows per table."""
-    return {name: parquet_sink(df, root, layer, name) for name, df in tables.items()}
+def write_layer(tables: Mapping[str, DataFrame], root: str, layer: str, concurrent: bool = True) -> dict[str, int]:
+    """Write each table to ``root/layer/<table>``; return rows per table.
+
+    The tables of one layer do not depend on each other, so their write jobs
+    are submitted together and Spark runs them side by side: small tables
+    no longer leave most of the cluster idle while they finish.  Any failed
+    write is raised once all writes have ended.
+    """
+    if not concurrent or len(tables) < 2:
+        return {name: parquet_sink(df, root, layer, name) for name, df in tables.items()}
+    with ThreadPoolExecutor(max_workers=len(tables), thread_name_prefix=f"write-{layer}") as pool:
+        futures = {name: pool.submit(parquet_sink, df, root, layer, name) for name, df in tables.items()}
+    return {name: future.result() for name, future in futures.items()}
 
 
 def join_audits(cleaned: Mapping[str, DataFrame], joined_rows: Mapping[str, int],
