@@ -16,13 +16,16 @@ class Cleaned:
     """Lazily built cleaned tables of one raw root and run date.
 
     Each property is a DataFrame plan, not data: nothing runs until a job
-    writes or returns a result.
+    writes or returns a result.  ``spread_orders`` is for jobs whose result
+    has one row per order line: an export read by too few tasks is spread
+    out first (aggregating jobs need not, as they reduce map-side).
     """
 
-    def __init__(self, spark: SparkSession, root: str, as_of=None):
+    def __init__(self, spark: SparkSession, root: str, as_of=None, spread_orders: bool = False):
         self.spark = spark
         self.raw = RawInputs(spark, root)
         self.as_of = resolve_as_of(spark, as_of)
+        self.spread_orders = spread_orders
 
     @cached_property
     def food(self) -> DataFrame:
@@ -42,4 +45,5 @@ class Cleaned:
 
     @cached_property
     def orders(self) -> DataFrame:
-        return cleaning.clean_orders(spread_rows(self.raw.orders), self.as_of)
+        raw = spread_rows(self.raw.orders) if self.spread_orders else self.raw.orders
+        return cleaning.clean_orders(raw, self.as_of)

@@ -35,7 +35,7 @@ def stage1_clean_run(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 def stage2_master_run(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Write the three master tables (audits logged); (table, rows)."""
-    c = Cleaned(spark, root, as_of)
+    c = Cleaned(spark, root, as_of, spread_orders=True)
     return pipeline.run_stage2(spark, _cleaned_tables(c), new_run_folder(spark, "stage2"))
 
 
@@ -48,7 +48,7 @@ def stage3_summary_run(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 def parquet_stage_roundtrip(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Store cleaned orders as stage1/orders (twice, replacing) and read them back."""
     out = new_run_folder(spark, "roundtrip")
-    orders = Cleaned(spark, root, as_of).orders
+    orders = Cleaned(spark, root, as_of, spread_orders=True).orders
     parquet_sink(orders, out, "stage1", "orders")
     parquet_sink(orders, out, "stage1", "orders")
     return parquet_scan(spark, out, "stage1", "orders")
@@ -86,6 +86,6 @@ def contract_check(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 def conform_complete_master(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """The complete master in its declared 27-column database layout."""
-    c = Cleaned(spark, root, as_of)
+    c = Cleaned(spark, root, as_of, spread_orders=True)
     master = marts.complete_master_table(marts.orders_users_master(c.orders, c.users), c.restaurant)
     return conform_to_contract(master, "complete_master_table")

@@ -35,7 +35,7 @@ def clean_users(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_orders(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Cleaned order lines, every row kept."""
-    return Cleaned(spark, root, as_of).orders
+    return Cleaned(spark, root, as_of, spread_orders=True).orders
 
 
 def menu_restaurant_master(spark: SparkSession, root: str) -> DataFrame:
@@ -46,13 +46,13 @@ def menu_restaurant_master(spark: SparkSession, root: str) -> DataFrame:
 
 def orders_users_master(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Order lines with user attributes."""
-    c = Cleaned(spark, root, as_of)
+    c = Cleaned(spark, root, as_of, spread_orders=True)
     return marts.orders_users_master(c.orders, c.users)
 
 
 def complete_master_table(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Order lines with user and restaurant attributes."""
-    c = Cleaned(spark, root, as_of)
+    c = Cleaned(spark, root, as_of, spread_orders=True)
     return marts.complete_master_table(marts.orders_users_master(c.orders, c.users), c.restaurant)
 
 
