@@ -77,5 +77,5 @@ def test_fill_default_keeps_empty(session):
 
 
 def test_normal_form(session):
-    got = _apply(session, R.normal_form, ["  Blue   Door ", "BLUE\tdoor", "Café  X", None])
-    assert got == ["blue door", "blue door", "café x", None]
+    got = _apply(session, R.normal_form, ["  Blue   Door ", "BLUE\tdoor", "Café  X", None, "\u00a0Red\u00a0 Lamp"])
+    assert got == ["blue door", "blue door", "café x", None, "red lamp"]

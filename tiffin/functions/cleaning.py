@@ -93,9 +93,11 @@ def fill_default(c: ColumnOrName, value) -> Column:
 def normal_form(c: ColumnOrName) -> Column:
     """Lower-case, trim white space and collapse inner white space runs to one space.
 
+    White space is the Unicode class (tabs, line breaks, no-break spaces).
+
     Used to compare restaurant and city names whose case and spacing vary.
     """
-    return F.lower(F.trim(F.regexp_replace(_col(c), r"\s+", " ")))
+    return F.lower(F.trim(F.regexp_replace(_col(c), r"(?U)\s+", " ")))
 
 
 def valid_iso_date(c: ColumnOrName) -> Column:
