@@ -60,11 +60,12 @@ def streaming_daily_revenue(spark: SparkSession, root: str, as_of=None) -> DataF
 
 
 def streaming_daily_revenue_with_watermark(spark: SparkSession, root: str, as_of=None,
-                                           allowed_lateness: str = "7 days") -> DataFrame:
+                                           lateness_days: int = 7) -> DataFrame:
     """Closed days' revenue per city; rows later than the allowed lateness are dropped."""
     run = new_run_folder(spark, "stream-watermark")
     as_of = resolve_as_of(spark, as_of)
     cleaned = S.cleaned_order_stream(raw_order_stream(spark, root), as_of)
-    closed = S.daily_city_revenue_with_watermark(cleaned, Cleaned(spark, root, as_of).restaurant, allowed_lateness)
-    _run(S.append_to_table(closed, f"{run}/daily_city", f"{run}/_checkpoints/daily_city"))
-    return spark.read.parquet(f"{run}/daily_city")
+    located = S.with_city(cleaned, Cleaned(spark, root, as_of).restaurant)
+    _run(S.daily_city_revenue_closing(located, f"{run}/daily_city", f"{run}/_state", f"{run}/_checkpoints/daily_city",
+                                      lateness_days))
+    return S.closed_days(spark, f"{run}/daily_city")
