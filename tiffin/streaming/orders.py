@@ -62,7 +62,7 @@ def drop_redeliveries(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["serial_no"])
 
 
-def _changelog_writer(output_path: str, keys: list[str]):
+def _changelog_writer(output_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         (
             batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -85,7 +85,7 @@ def write_keyed_updates(df: DataFrame, keys: list[str], output_path: str, checkp
     return (
         df.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_changelog_writer(output_path, keys))
+        .foreachBatch(_changelog_writer(output_path))
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
