@@ -20,9 +20,9 @@ from tiffin.plans.marts import MASTER_CTES, MENU_MASTER_CTES
 # ------------------------------------------------------------ summaries
 def restaurant_performance(master: DataFrame) -> DataFrame:
     """Per ``r_id`` in orders (NULL one group): lines, quantity, revenue, reach, period."""
-    return master.groupBy("r_id").agg(
-        F.first("restaurant_name").alias("restaurant_name"),
-        F.first("city").alias("city"),
+    # Name and city are fixed by r_id in the master, so grouping by them too
+    # gives the same groups and keeps the aggregation hash-based.
+    return master.groupBy("r_id", "restaurant_name", "city").agg(
         F.count(F.lit(1)).alias("order_lines"),
         F.sum("sales_qty").cast("bigint").alias("total_qty"),
         F.sum("sales_amount").cast("bigint").alias("total_amount"),
@@ -75,8 +75,7 @@ def menu_price_analysis(menu: DataFrame) -> DataFrame:
 
 def popular_restaurants_by_city(master: DataFrame, top: int = 10) -> DataFrame:
     """Top ``top`` restaurants per city by order lines (ties: smaller ``r_id``)."""
-    per = master.where(F.col("r_id").isNotNull()).groupBy("city", "r_id").agg(
-        F.first("restaurant_name").alias("restaurant_name"),
+    per = master.where(F.col("r_id").isNotNull()).groupBy("city", "r_id", "restaurant_name").agg(
         F.count(F.lit(1)).alias("order_lines"),
         F.sum("sales_amount").cast("bigint").alias("total_amount"),
     )
