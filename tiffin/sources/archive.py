@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tiffin.sources.csv import parse_csv_lines
 
+# The functions below run in Python workers.  Shipping this module by value
+# lets workers run them even where the package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Lines handed to Spark per Arrow batch, so memory per task stays bounded.
 LINES_PER_BATCH = 50_000
 
