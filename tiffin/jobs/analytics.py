@@ -172,3 +172,13 @@ def key_cardinality_audit(spark: SparkSession, root: str, as_of=None) -> DataFra
 def restaurant_co_customer_similarity(spark: SparkSession, root: str) -> DataFrame:
     """Five most similar restaurants per restaurant by shared customers."""
     return A.restaurant_co_customer_similarity(Cleaned(spark, root).raw.orders)
+
+
+def restaurant_monthly_growth(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Month-over-month revenue per restaurant."""
+    return A.restaurant_monthly_growth(_master(Cleaned(spark, root, as_of)))
+
+
+def currency_mix_by_city(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Order lines and revenue per currency in each city."""
+    return A.currency_mix_by_city(_master(Cleaned(spark, root, as_of)))

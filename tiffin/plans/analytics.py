@@ -605,3 +605,57 @@ SELECT r_id, rank, other_r_id, shared_customers, jaccard FROM (
   FROM scored)
 WHERE rank <= 5
 """
+
+
+def restaurant_monthly_growth(master: DataFrame) -> DataFrame:
+    """Per restaurant and month: revenue, the previous calendar month's revenue, growth.
+
+    Months are aggregated first; the previous month is found by joining each
+    (restaurant, month) to the same restaurant one month earlier, so no
+    ordering over the whole timeline is needed.  ``prev_amount`` is 0 when the
+    restaurant had no lines that month; ``growth`` is NULL when it is 0.
+    """
+    monthly = (
+        master.where(F.col("r_id").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy("r_id", F.trunc("order_date", "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("order_lines"), F.sum("sales_amount").cast("bigint").alias("total_amount"))
+    )
+    previous = monthly.select(
+        "r_id", F.add_months("month", 1).alias("month"), F.col("total_amount").alias("prev_amount")
+    )
+    joined = monthly.join(previous, ["r_id", "month"], "left").withColumn(
+        "prev_amount", F.coalesce(F.col("prev_amount"), F.lit(0)).cast("bigint")
+    )
+    growth = F.when(F.col("prev_amount") != 0,
+                    (F.col("total_amount") - F.col("prev_amount")) / F.col("prev_amount"))
+    return joined.select("r_id", "month", "order_lines", "total_amount", "prev_amount", growth.alias("growth"))
+
+
+def currency_mix_by_city(master: DataFrame) -> DataFrame:
+    """Per city and currency: order lines, revenue and the currency's share of the city's lines.
+
+    The city totals come from a window over the (city, currency) aggregate,
+    which has one row per currency in a city.
+    """
+    mix = master.groupBy("city", "currency").agg(
+        F.count(F.lit(1)).alias("order_lines"), F.sum("sales_amount").cast("bigint").alias("total_amount")
+    )
+    city_lines = F.sum("order_lines").over(Window.partitionBy("city"))
+    return mix.withColumn("line_share", F.col("order_lines") / city_lines)
+
+
+RESTAURANT_MONTHLY_GROWTH_SQL = MASTER_CTES + """
+, monthly AS (SELECT r_id, CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS order_lines,
+                     CAST(sum(sales_amount) AS BIGINT) AS total_amount
+              FROM complete_master WHERE r_id IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2)
+SELECT m.r_id, m.month, m.order_lines, m.total_amount, CAST(coalesce(p.total_amount, 0) AS BIGINT) AS prev_amount,
+       CASE WHEN coalesce(p.total_amount, 0) <> 0
+            THEN (m.total_amount - p.total_amount) / p.total_amount END AS growth
+FROM monthly m LEFT JOIN monthly p ON p.r_id = m.r_id AND CAST(p.month + INTERVAL 1 MONTH AS DATE) = m.month
+"""
+
+CURRENCY_MIX_BY_CITY_SQL = MASTER_CTES + """
+SELECT city, currency, count(*) AS order_lines, CAST(sum(sales_amount) AS BIGINT) AS total_amount,
+       count(*) / sum(count(*)) OVER (PARTITION BY city) AS line_share
+FROM complete_master GROUP BY city, currency
+"""
