@@ -69,3 +69,27 @@ def test_command_line_transform(data_dir, tmp_path):
     lines = [line.split("\t") for line in out.stdout.strip().splitlines()]
     assert len(lines) == 13
     assert {layer for layer, _, _ in lines} == {"stage1", "stage2", "stage3"}
+
+
+def _plan(df, capsys) -> str:
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_lookup_broadcasts_only_within_the_size_bound(spark, capsys):
+    from tiffin.operators.relational import estimated_bytes, lookup_join
+
+    fact = spark.createDataFrame([(1, 10), (2, 20)], "k bigint, v int")
+    dim = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, name string")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = lookup_join(fact, dim, "k", "k", dim_rows=2)
+        big = lookup_join(fact, dim, "k", "k", dim_rows=10**9)
+        assert "BroadcastHashJoin" in _plan(small, capsys)
+        assert "BroadcastHashJoin" not in _plan(big, capsys)
+        assert sorted(map(tuple, small.collect())) == sorted(map(tuple, big.collect())) == [(1, 10, "a"), (2, 20, "b")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert estimated_bytes(dim, 1000) == 1000 * (16 + 8 + 48)

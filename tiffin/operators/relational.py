@@ -9,10 +9,16 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Dimensions with at most this many rows are broadcast to the fact side when
-# the caller knows their size; larger ones go through a shuffle join, where
-# adaptive execution splits skewed key partitions.
-BROADCAST_MAX_ROWS = 2_000_000
+# A dimension is broadcast to the fact side when the caller knows its row
+# count and rows x estimated row width stays within this many bytes; larger
+# ones go through a shuffle join, where adaptive execution splits skewed key
+# partitions.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+
+# Estimated bytes per value by type, for the broadcast size bound (text is
+# counted generously, as names and addresses run long).
+_TYPE_BYTES = {"string": 48, "binary": 48, "date": 4, "int": 4, "float": 4, "smallint": 2, "tinyint": 1,
+               "boolean": 1}
 
 
 def drop_index_column(df: DataFrame, column: str = "serial_no") -> DataFrame:
@@ -58,6 +64,18 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: str = "serial_no
     return out.select(*[F.col(c) if c in keys else F.col(f"_kept.{c}").alias(c) for c in df.columns])
 
 
+def _value_bytes(dtype) -> int:
+    name = dtype.simpleString()
+    if name.startswith(("array", "map", "struct")):
+        return 256
+    return _TYPE_BYTES.get(name.split("(")[0], 8)
+
+
+def estimated_bytes(df: DataFrame, rows: int) -> int:
+    """Generous estimate of ``rows`` rows of ``df`` in memory, from its column types."""
+    return rows * (16 + sum(_value_bytes(f.dataType) for f in df.schema.fields))
+
+
 def lookup_join(
     fact: DataFrame,
     dim: DataFrame,
@@ -65,18 +83,20 @@ def lookup_join(
     dim_key: str,
     how: str = "left",
     dim_rows: int | None = None,
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    broadcast_max_bytes: int = BROADCAST_MAX_BYTES,
 ) -> DataFrame:
     """Many-to-one equi-join of a fact table to a dimension unique on ``dim_key``.
 
     ``how`` is ``"inner"`` (drop orphans) or ``"left"`` (keep every fact row
-    and its own key).  When the dimension's row count is known and within
-    ``broadcast_max_rows`` it is broadcast, which avoids shuffling the fact
-    table at all; otherwise Catalyst chooses from its size estimates and
-    adaptive execution may still switch to a broadcast from measured sizes.
+    and its own key).  When the dimension's row count is known and its
+    estimated size is within ``broadcast_max_bytes`` it is broadcast, which
+    avoids shuffling the fact table at all; otherwise Catalyst chooses from
+    its own size statistics (broadcast only below
+    ``spark.sql.autoBroadcastJoinThreshold``) and adaptive execution may
+    switch to a broadcast from measured sizes.
     NULL keys never match.  The dimension key column is dropped.
     """
-    if dim_rows is not None and dim_rows <= broadcast_max_rows:
+    if dim_rows is not None and estimated_bytes(dim, dim_rows) <= broadcast_max_bytes:
         dim = F.broadcast(dim)
     if fact_key == dim_key:
         renamed = f"_dim_{dim_key}"
