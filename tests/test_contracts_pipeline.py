@@ -93,3 +93,20 @@ def test_lookup_broadcasts_only_within_the_size_bound(spark, capsys):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert estimated_bytes(dim, 1000) == 1000 * (16 + 8 + 48)
+
+
+def test_publish_reports_each_entry_and_continues(spark, data_dir, tmp_path):
+    from tiffin.sinks.jdbc import JdbcTarget
+    from tiffin.tables import PUBLISH_MANIFEST
+
+    out = str(tmp_path / "out")
+    pipeline.run_transform(spark, os.path.join(data_dir, "sf0.001"), out)
+    # A URL no JDBC driver accepts: every write fails before any connection is made.
+    target = JdbcTarget("jdbc:unreachable-for-test:none")
+    got = {r["table"]: (r["mode"], r["status"], r["rows"]) for r in pipeline.publish_tables(spark, out, target).collect()}
+    assert set(got) == {t for t, _, _ in PUBLISH_MANIFEST}
+    assert got["restaurant_performance"] == ("overwrite", "missing", None)
+    assert got["menu_price_analysis"] == ("overwrite", "missing", None)
+    assert got["complete_master_table"] == ("append", "failed", None)
+    assert all(status == "failed" for t, (_, status, _) in got.items()
+               if t not in ("restaurant_performance", "menu_price_analysis"))
