@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 from tiffin.operators import audit
 from tiffin.operators.relational import spread_rows
 from tiffin.plans import cleaning, marts
+from tiffin.plans.quality import rejected_rows
 from tiffin.sinks import jdbc
 from tiffin.sinks.contract import check_contract, conform_to_contract
 from tiffin.sinks.parquet import parquet_scan, parquet_sink, table_path
 from tiffin.settings import resolve_as_of
-from tiffin.tables import CONTRACTS, LAYERS, PUBLISH_MANIFEST
+from tiffin.tables import CATALOGUES, CONTRACTS, LAYERS, PUBLISH_MANIFEST
 from tiffin.sources.raw import RawInputs
 
 log = logging.getLogger("tiffin")
@@ -220,9 +221,6 @@ def write_quarantine(raw: RawInputs, output_root: str) -> dict[str, int]:
 
     Stored beside the cleaned tables as ``quarantine/<table>``.
     """
-    from tiffin.plans.quality import rejected_rows
-    from tiffin.tables import CATALOGUES
-
     return {short: parquet_sink(rejected_rows(raw[name], short), output_root, "quarantine", short)
             for short, name in CATALOGUES.items()}
 

@@ -19,11 +19,14 @@ WORK_DIR_CONF = "tiffin.workDir"
 
 # Session options the jobs are designed for.  Adaptive execution re-plans
 # joins from measured sizes, splits skewed join partitions and coalesces
-# small shuffle partitions.
+# small shuffle partitions; streaming state lives in RocksDB on local disk
+# (checkpointed to the shared folder) instead of executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
