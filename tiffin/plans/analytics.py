@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiffin.operators.quantiles import exact_median
 from tiffin.operators.relational import preview
 from tiffin.plans.cleaning import CLEANED_CTES
 from tiffin.plans.marts import MASTER_CTES, MENU_MASTER_CTES
@@ -36,9 +37,9 @@ def restaurant_performance(master: DataFrame) -> DataFrame:
 def menu_price_analysis(menu: DataFrame) -> DataFrame:
     """Per dish cuisine: item counts and min / max / mean / exact median price.
 
-    The median is found without gathering a cuisine's prices into one task:
-    prices are first counted per (cuisine, price), and a running count over
-    those distinct prices locates the middle position(s).
+    The median comes from :func:`tiffin.operators.quantiles.exact_median`,
+    which ranks only a narrow bracket around the middle of each cuisine, so
+    a cuisine with a third of all dishes never sorts its prices in one task.
     """
     stats = menu.groupBy("cuisine").agg(
         F.count(F.lit(1)).alias("items"),
@@ -47,29 +48,10 @@ def menu_price_analysis(menu: DataFrame) -> DataFrame:
         F.max("price").alias("max_price"),
         F.avg("price").alias("avg_price"),
     )
-    per_price = menu.where(F.col("price").isNotNull()).groupBy("cuisine", "price").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("cuisine").orderBy("price").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sized = (
-        per_price.withColumn("upto", F.sum("n").over(w))
-        .withColumn("from", F.col("upto") - F.col("n") + 1)
-        .withColumn("priced_items", F.sum("n").over(Window.partitionBy("cuisine")))
-    )
-    lo = F.floor((F.col("priced_items") + 1) / 2)
-    hi = F.floor(F.col("priced_items") / 2) + 1
-    middle = sized.where(
-        ((F.col("from") <= lo) & (F.col("upto") >= lo)) | ((F.col("from") <= hi) & (F.col("upto") >= hi))
-    )
-    # Each middle position is covered by exactly one distinct price; weight a
-    # price by how many of the (one or two) positions it covers.
-    weight = (
-        F.when((F.col("from") <= lo) & (F.col("upto") >= lo), 1).otherwise(0)
-        + F.when((F.col("from") <= hi) & (F.col("upto") >= hi) & (hi != lo), 1).otherwise(0)
-    )
-    median = middle.groupBy("cuisine").agg(
-        (F.sum(F.col("price") * weight) / F.sum(weight)).alias("median_price")
-    )
-    return stats.join(median, stats["cuisine"].eqNullSafe(median["cuisine"]), "left").select(
-        stats["cuisine"], "items", "priced_items", "min_price", "max_price", "avg_price", "median_price"
+    median = exact_median(menu, "cuisine", "price").withColumnRenamed("cuisine", "_cuisine")
+    return stats.join(median, stats["cuisine"].eqNullSafe(median["_cuisine"]), "left").select(
+        "cuisine", "items", "priced_items", "min_price", "max_price", "avg_price",
+        F.col("median").alias("median_price"),
     )
 
 
