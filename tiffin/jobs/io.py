@@ -19,10 +19,6 @@ from tiffin.sources.raw import RawInputs
 from tiffin.tables import CATALOGUES
 
 
-def _cleaned_tables(c: Cleaned) -> dict[str, DataFrame]:
-    return {"food": c.food, "restaurant": c.restaurant, "menu": c.menu, "users": c.users, "orders": c.orders}
-
-
 def transform_run(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Run the whole transform into a new output root; (layer, table, rows)."""
     return pipeline.run_transform(spark, root, new_run_folder(spark, "transform"), resolve_as_of(spark, as_of))
@@ -33,16 +29,28 @@ def stage1_clean_run(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return pipeline.run_stage1(spark, root, new_run_folder(spark, "stage1"), as_of)
 
 
+def _cleaned_once(spark: SparkSession, root: str, as_of, out: str) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """Clean the exports once into ``out/stage1`` and read them back, with their row counts.
+
+    Each later table then reads columnar files instead of re-running the
+    deduplication, and the counts bound which dimensions may be broadcast.
+    """
+    rows = pipeline.write_layer(pipeline.clean_all(RawInputs(spark, root), resolve_as_of(spark, as_of)), out, "stage1")
+    return pipeline.read_layer(spark, out, "stage1"), rows
+
+
 def stage2_master_run(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Write the three master tables (audits logged); (table, rows)."""
-    c = Cleaned(spark, root, as_of, spread_orders=True)
-    return pipeline.run_stage2(spark, _cleaned_tables(c), new_run_folder(spark, "stage2"))
+    out = new_run_folder(spark, "stage2")
+    cleaned, rows = _cleaned_once(spark, root, as_of, out)
+    return pipeline.run_stage2(spark, cleaned, out, rows)
 
 
 def stage3_summary_run(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Write the five lookup and summary tables; (table, rows)."""
-    c = Cleaned(spark, root, as_of)
-    return pipeline.run_stage3(spark, _cleaned_tables(c), new_run_folder(spark, "stage3"))
+    out = new_run_folder(spark, "stage3")
+    cleaned, rows = _cleaned_once(spark, root, as_of, out)
+    return pipeline.run_stage3(spark, cleaned, out, rows)
 
 
 def parquet_stage_roundtrip(spark: SparkSession, root: str, as_of=None) -> DataFrame:
