@@ -1,0 +1 @@
+"""Structured Streaming jobs over order exports as they arrive."""
