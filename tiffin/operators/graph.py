@@ -1,12 +1,14 @@
-"""Connected components of a bipartite graph given as an edge DataFrame.
-
-Labels propagate by alternating joins: each right node takes the smallest
-label among its left neighbours, then each left node the smallest label
-among its right neighbours.  Every round is two joins and two grouped
-minimums (combined map-side, so a node with a third of all edges still
-ships one partial minimum per task), and the labels are checkpointed to
-the cluster's checkpoint folder, which cuts the lineage and lets a lost
-executor resume from the last round.  Rounds stop when no label changes.
+"""Connected components of a graph given as an edge DataFrame.
+
+Every round rewires the graph in two steps: each node's larger neighbours
+are linked to the smallest node around it, then each node and its smaller
+neighbours likewise.  Paths halve in length from round to round, so the
+number of rounds grows with the logarithm of the graph's size, not with its
+diameter.  Neighbourhood minimums are combined map-side, so a node with a
+third of all edges ships one partial minimum per task, and the joins that
+follow are plain equi-joins, which adaptive execution splits when skewed.
+Each round's edges are checkpointed to the cluster's shared folder: that
+cuts the lineage, and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -14,39 +16,69 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.settings import work_root
+
+
+def _rewired(edges: DataFrame) -> DataFrame:
+    """One round over (high, low) edges; returns (high, low) edges, repeats removed."""
+    both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
+    nearest = both.groupBy(F.col("high").alias("node")).agg(F.min(F.least("high", "low")).alias("least"))
+    outer = (
+        edges.join(nearest, edges["low"] == nearest["node"])
+        .select("high", F.col("least").alias("low")).distinct()
+    )
+    lowest = outer.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
+    linked = outer.join(lowest, outer["high"] == lowest["node"])
+    inner = linked.select(F.explode(F.array(
+        F.struct(F.col("high").alias("high"), F.col("least").alias("low")),
+        F.struct(F.col("low").alias("high"), F.col("least").alias("low")),
+    )).alias("e")).select("e.high", "e.low")
+    return inner.where(F.col("high") != F.col("low")).distinct()
 
-class NotConverged(RuntimeError):
-    pass
 
+def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, component) for every node that has an edge to another node.
+
+    ``component`` is the smallest node reachable, the node itself included.
+    Edges may repeat, run either way and join a node to itself; edges with a
+    NULL end are ignored.  Nodes without an edge to another node are absent.
+    """
+    work_root(edges.sparkSession)
+    links = (
+        edges.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
+        .select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct().checkpoint()
+    )
+    state = None
+    while True:
+        # Once every edge leads straight to its component's smallest node, a round changes nothing.
+        now = links.agg(
+            F.count(F.lit(1)), F.expr("bit_xor(xxhash64(high, low))"), F.expr("bit_xor(xxhash64(low, high, 1))")
+        ).first()
+        if now == state or now[0] == 0:
+            break
+        state, links = now, _rewired(links).checkpoint()
+    roots = links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
+    return links.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(roots)
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 500) -> tuple[DataFrame, DataFrame]:
+
+def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
     """Label every node with the smallest ``left`` id in its component.
 
     Returns (left labels: ``left, component``; right labels: ``right,
-    component``).  Raises :class:`NotConverged` rather than return partial
-    labels if ``max_rounds`` is reached.
+    component``).  Left and right ids may overlap: they are told apart by side.
     """
-    spark = edges.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        from tiffin.settings import work_root
-
-        work_root(spark)
-    links = edges.select(left, right).distinct().checkpoint()
-    labels = links.select(left).distinct().withColumn("component", F.col(left)).checkpoint()
-    for _ in range(max_rounds):
-        right_labels = links.join(labels, left).groupBy(right).agg(F.min("component").alias("component"))
-        new_labels = (
-            links.join(right_labels, right).groupBy(left).agg(F.min("component").alias("component")).checkpoint()
-        )
-        changed = (
-            new_labels.alias("n").join(labels.alias("o"), left)
-            .where(F.col("n.component") != F.col("o.component")).limit(1).count()
+    sided = edges.where(F.col(left).isNotNull() & F.col(right).isNotNull()).select(
+        F.struct(F.lit(0).alias("side"), F.col(left).alias("id")).alias("a"),
+        F.struct(F.lit(1).alias("side"), F.col(right).alias("id")).alias("b"),
+    )
+    nodes = connected_components(sided, "a", "b").checkpoint()
+
+    def labels(side: int, name: str) -> DataFrame:
+        return nodes.where(F.col("node.side") == side).select(
+            F.col("node.id").alias(name), F.col("component.id").alias("component")
         )
-        labels = new_labels
-        if changed == 0:
-            right_labels = links.join(labels, left).groupBy(right).agg(F.min("component").alias("component"))
-            return labels, right_labels
-    raise NotConverged(f"labels still changing after {max_rounds} rounds")
+
+    return labels(0, left), labels(1, right)
 
 
 def component_sizes(left_labels: DataFrame, right_labels: DataFrame) -> DataFrame:
