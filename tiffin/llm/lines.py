@@ -160,7 +160,11 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     runs.write.parquet(f"{folder}/runs")
     runs = spark.read.parquet(f"{folder}/runs")
     name = ["length", "a", "b"]
-    firsts = runs.groupBy(*name).agg(F.min(F.struct("id", "line")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Stored by itself, so that the join isn't bound to the grouping's partitions and a frequent run can be split.
+    runs.groupBy(*name).agg(F.min(F.struct("id", "line")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop(
+        "n"
+    ).write.parquet(f"{folder}/firsts")
+    firsts = spark.read.parquet(f"{folder}/firsts")
     return runs.join(firsts, name).where(F.struct("id", "line") != F.col("first")).select("id", "line", "length")
 
 
