@@ -110,3 +110,14 @@ def test_publish_reports_each_entry_and_continues(spark, data_dir, tmp_path):
     assert got["complete_master_table"] == ("append", "failed", None)
     assert all(status == "failed" for t, (_, status, _) in got.items()
                if t not in ("restaurant_performance", "menu_price_analysis"))
+
+
+def test_declared_column_types_are_spark_types(spark):
+    from pyspark.sql.types import StructType
+
+    from tiffin.sinks.jdbc import _column_types
+    from tiffin.tables import CONTRACTS
+
+    for contract in CONTRACTS.values():
+        fields = StructType.fromDDL(_column_types(contract)).names
+        assert fields == [name for name, _, db in contract.columns if not db.endswith("[]")]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tiffin.jobs.common import Cleaned
 from tiffin.operators.graph import bipartite_components, component_sizes
-from tiffin.operators.sketches import bernoulli_sample, row_identity
+from tiffin.operators.sketches import bernoulli_sample, numbered_copies
 from tiffin.plans import estimates, models
 
 
@@ -54,16 +54,19 @@ def test_heavy_hitters_exact(spark, sf):
     assert all(exact[k] >= 0.009 * n and abs(exact[k] - v) <= 0.001 * n for k, v in got.items())
 
 
-def test_sample_is_reproducible_and_independent_of_copies(spark, sf):
-    raw = row_identity(Cleaned(spark, sf).raw.orders)
-    a = bernoulli_sample(raw, 0.1, 3, ["_row_file", "_row_index"])
-    b = bernoulli_sample(raw.repartition(7), 0.1, 3, ["_row_file", "_row_index"])
-    c = bernoulli_sample(raw, 0.1, 4, ["_row_file", "_row_index"])
+def test_sample_is_reproducible_wherever_the_input_lies(spark, sf, scratch_dir):
+    orders = Cleaned(spark, sf).raw.orders
+    orders.repartition(7).write.parquet(f"{scratch_dir}/moved")
+    raw, moved = numbered_copies(orders), numbered_copies(spark.read.parquet(f"{scratch_dir}/moved"))
+    a = bernoulli_sample(raw, 0.1, 3, ["serial_no", "_copy"])
+    b = bernoulli_sample(moved, 0.1, 3, ["serial_no", "_copy"])
+    c = bernoulli_sample(raw, 0.1, 4, ["serial_no", "_copy"])
     def ids(df):
-        return sorted(r[0] for r in df.select("_row_index").collect())
+        return sorted(tuple(r) for r in df.select("serial_no", "_copy").collect())
 
     assert ids(a) == ids(b) != ids(c)
-    n, k = raw.count(), a.count()
+    n, k = orders.count(), a.count()
+    assert raw.count() == n
     assert abs(k - 0.1 * n) <= 3 * (n * 0.1 * 0.9) ** 0.5 + 1
 
 

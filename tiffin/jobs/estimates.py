@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.jobs.common import Cleaned
-from tiffin.operators.sketches import bernoulli_sample, row_identity
+from tiffin.operators.sketches import bernoulli_sample, numbered_copies
 from tiffin.plans import cleaning, estimates, marts
 from tiffin.settings import resolve_as_of
 from tiffin.sources.raw import RawInputs
@@ -36,13 +36,15 @@ def stratified_order_sample(spark: SparkSession, root: str, as_of=None, fraction
     """A reproducible ``fraction`` sample of complete-master rows, drawn within each city.
 
     With one fraction for every city, keeping a row depends only on the row,
-    so the draw happens on the raw order lines (identified by file and row
-    position) before cleaning and joins: only the sampled lines are joined.
+    so the draw happens on the raw order lines before cleaning and joins: only
+    the sampled lines are joined.  It depends on a line's export number and,
+    for re-delivered lines, on the number of the copy, not on where the
+    input lies or how it is split.
     """
     as_of = resolve_as_of(spark, as_of)
     c = Cleaned(spark, root, as_of)
-    raw = row_identity(RawInputs(spark, root).orders)
-    sampled = bernoulli_sample(raw, fraction, seed, ["_row_file", "_row_index"])
+    raw = numbered_copies(RawInputs(spark, root).orders)
+    sampled = bernoulli_sample(raw, fraction, seed, ["serial_no", "_copy"])
     orders = cleaning.clean_orders(sampled, as_of)
     master = marts.complete_master_table(marts.orders_users_master(orders, c.users), c.restaurant)
     return master.select("order_date", "city", "r_id", "user_id", "sales_amount")

@@ -64,8 +64,7 @@ def streaming_daily_revenue_with_watermark(spark: SparkSession, root: str, as_of
     """Closed days' revenue per city; rows later than the allowed lateness are dropped."""
     run = new_run_folder(spark, "stream-watermark")
     as_of = resolve_as_of(spark, as_of)
-    cleaned = S.cleaned_order_stream(raw_order_stream(spark, root), as_of)
+    cleaned = S.cleaned_order_stream(S.dated_lines(raw_order_stream(spark, root)), as_of)
     located = S.with_city(cleaned, Cleaned(spark, root, as_of).restaurant)
-    _run(S.daily_city_revenue_closing(located, f"{run}/daily_city", f"{run}/_state", f"{run}/_checkpoints/daily_city",
-                                      lateness_days))
+    _run(S.daily_city_revenue_closing(located, f"{run}/daily_city", f"{run}/_checkpoints/daily_city", lateness_days))
     return S.closed_days(spark, f"{run}/daily_city")

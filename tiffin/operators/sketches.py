@@ -1,9 +1,9 @@
 """Approximate aggregates and reproducible sampling.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) and
-quantiles its Greenwald-Khanna summaries (``percentile_approx``); both merge
-partial sketches per map task, so memory per group is fixed however hot
-the group is.
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``), which take a few
+bytes for a small group, and quantiles Greenwald-Khanna summaries
+(``percentile_approx``); both merge partial sketches per map task, so memory
+per group is bounded however hot the group is.
 """
 
 from __future__ import annotations
@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 HASH_RANGE = 1 << 30
 
 
-def approx_distinct(df: DataFrame, keys: Sequence[str], value: str, rsd: float = 0.01,
+def approx_distinct(df: DataFrame, keys: Sequence[str], value: str, log2_buckets: int = 12,
                     alias: str = "approx_users") -> DataFrame:
-    """Estimated distinct non-NULL ``value`` per group (relative std. error ``rsd``)."""
-    return df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias(alias))
+    """Estimated distinct non-NULL ``value`` per group; the standard error is about 1.6% with 2**12 buckets."""
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value, log2_buckets))
+    return df.groupBy(*keys).agg(F.coalesce(estimate, F.lit(0)).cast("bigint").alias(alias))
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str, probabilities: Mapping[str, float],
@@ -61,25 +62,11 @@ def bernoulli_sample(df: DataFrame, fraction: float | Column, seed: int, id_cols
     return df.where(unit_hash(id_cols, seed) < fraction)
 
 
-def stratified_sample(df: DataFrame, stratum: str, fractions: Mapping[str, float] | float, seed: int,
-                      id_cols: Sequence[Column | str]) -> DataFrame:
-    """Bernoulli sample with a fraction per stratum value (a float for all strata)."""
-    if isinstance(fractions, Mapping):
-        fraction = F.coalesce(
-            F.element_at(F.create_map(*[x for k, v in fractions.items() for x in (F.lit(k), F.lit(v))]),
-                         F.col(stratum)),
-            F.lit(0.0),
-        )
-    else:
-        fraction = F.lit(float(fractions))
-    return bernoulli_sample(df, fraction, seed, id_cols)
+def numbered_copies(df: DataFrame, name: str = "_copy") -> DataFrame:
+    """``df`` with equal rows numbered from 1, so that a row and its number tell every row apart.
 
-
-def row_identity(df: DataFrame) -> DataFrame:
-    """Add ``_row_file`` and ``_row_index``: where each row sits in its Parquet file.
-
-    Together they tell apart rows that are otherwise identical (re-delivered
-    copies), so sampling keeps or drops each copy independently.
+    Unlike a row's place in its file, this doesn't change when the input is
+    moved, copied or written anew.
     """
-    return df.select("*", F.col("_metadata.file_path").alias("_row_file"),
-                     F.col("_metadata.row_index").alias("_row_index"))
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return copies.select(*df.columns, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias(name))

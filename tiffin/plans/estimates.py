@@ -12,15 +12,15 @@ from tiffin.operators.sketches import approx_distinct, approx_quantiles, heavy_h
 QUARTILES_AND_P90 = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}
 
 
-def approx_distinct_users_per_restaurant(raw_orders: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_users_per_restaurant(raw_orders: DataFrame) -> DataFrame:
     """Estimated distinct customers per non-NULL ``r_id``."""
-    return approx_distinct(raw_orders.where(F.col("r_id").isNotNull()), ["r_id"], "user_id", rsd)
+    return approx_distinct(raw_orders.where(F.col("r_id").isNotNull()), ["r_id"], "user_id")
 
 
-def approx_daily_distinct_users(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_distinct_users(orders: DataFrame) -> DataFrame:
     """Estimated distinct ordering users per order date."""
     dated = orders.where(F.col("order_date").isNotNull() & F.col("user_id").isNotNull())
-    return approx_distinct(dated, ["order_date"], "user_id", rsd)
+    return approx_distinct(dated, ["order_date"], "user_id")
 
 
 def approx_price_quantiles_per_cuisine(menu: DataFrame, accuracy: int = 10_000) -> DataFrame:

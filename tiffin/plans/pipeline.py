@@ -181,7 +181,8 @@ class PublishOutcome:
 def publish_tables(spark: SparkSession, root: str, target, manifest=PUBLISH_MANIFEST) -> DataFrame:
     """Load each manifest entry into ``target``; returns (table, mode, status, rows).
 
-    Each entry is conformed to its declared columns.  Before a table is
+    Each entry is conformed to its declared columns, and declared tables that
+    the database lacks are created with their keys.  Before a table is
     replaced its keys and text limits are checked, so a bad batch never
     empties a good table.  A missing stored table is reported as
     ``missing``; any failure is ``failed`` and later entries still load.
@@ -203,6 +204,8 @@ def publish_tables(spark: SparkSession, root: str, target, manifest=PUBLISH_MANI
                     raise ValueError(f"{table} breaks its contract: {[tuple(r) for r in bad]}")
             obs = Observation(f"publish_{table}")
             counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+            if table in CONTRACTS:
+                jdbc.create_if_missing(spark, target, table)
             if mode == "append":
                 jdbc.jdbc_append(counted, target, table)
             else:

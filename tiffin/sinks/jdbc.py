@@ -37,7 +37,10 @@ class JdbcTarget:
 def _column_types(contract: TableContract | None) -> str | None:
     if contract is None:
         return None
-    return ", ".join(f"{name} {db}" for name, _, db in contract.columns if not db.endswith("[]"))
+    # Spark parses this option, so it takes Spark's types; text limits carry over, arrays keep the default.
+    return ", ".join(
+        f"{name} {db if db.startswith('VARCHAR') else kind}" for name, kind, db in contract.columns if not db.endswith("[]")
+    )
 
 
 def _prepare(df: DataFrame, target: JdbcTarget) -> DataFrame:
@@ -69,6 +72,19 @@ def create_declared_table(spark: SparkSession, target: JdbcTarget, contract: Tab
     execute_statement(spark, target, contract.ddl(portable=portable))
 
 
+def create_if_missing(spark: SparkSession, target: JdbcTarget, table: str) -> bool:
+    """Create the declared ``table`` unless the database has it; returns whether it was created.
+
+    If the database can't be reached, creating it fails too and that error is raised.
+    """
+    try:
+        jdbc_read(spark, target, table)
+    except Exception:
+        create_declared_table(spark, target, table)
+        return True
+    return False
+
+
 def jdbc_append(df: DataFrame, target: JdbcTarget, table: str) -> None:
     """Add rows to ``table``, creating it when missing.  A rerun adds another copy."""
     writer = _prepare(df, target).write.format("jdbc").options(**target.options()).option("dbtable", table)

@@ -121,78 +121,40 @@ def with_city(cleaned: DataFrame, restaurant: DataFrame) -> DataFrame:
     )
 
 
-def _latest_version(spark: SparkSession, path: str, before: int) -> int | None:
-    try:
-        row = spark.read.parquet(path).where(F.col("batch_id") < before).agg(F.max("batch_id")).first()
-    except AnalysisException:
-        return None
-    return None if row[0] is None else int(row[0])
-
-
-def _close_days(state_root: str, output_path: str, lateness_days: int):
-    """foreachBatch step: add a batch to the open days, emit days the watermark closed."""
-    open_path, seen_path = f"{state_root}/open", f"{state_root}/seen"
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = _latest_version(spark, seen_path, batch_id)
-        if previous is None:
-            seen_before, open_days = None, None
-        else:
-            seen_before = spark.read.parquet(seen_path).where(F.col("batch_id") == previous).first()["max_date"]
-            open_days = spark.read.parquet(open_path).where(F.col("batch_id") == previous).drop("batch_id")
-        daily = batch.where(F.col("order_date").isNotNull()).groupBy("order_date", "city").agg(
-            F.count(F.lit(1)).alias("order_lines"), F.sum("sales_amount").cast("bigint").alias("total_amount")
-        )
-        if seen_before is not None:
-            # Rows older than the watermark of the batches before this one are dropped.
-            daily = daily.where(F.col("order_date") >= F.lit(seen_before - _dt.timedelta(days=lateness_days)))
-        batch_max = daily.agg(F.max("order_date")).first()[0]
-        seen = max(d for d in (seen_before, batch_max) if d is not None) if (seen_before or batch_max) else None
-        pending = daily if open_days is None else open_days.unionByName(daily)
-        pending = pending.groupBy("order_date", "city").agg(
-            F.sum("order_lines").cast("bigint").alias("order_lines"),
-            F.sum("total_amount").cast("bigint").alias("total_amount"),
-        )
-        watermark = F.lit(seen - _dt.timedelta(days=lateness_days)) if seen else F.lit(None).cast("date")
-        tagged = pending.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        writer_opts = {"partitionOverwriteMode": "dynamic"}
-        (tagged.where(F.col("order_date") < watermark).write.mode("overwrite").options(**writer_opts)
-         .partitionBy("batch_id").parquet(output_path))
-        (tagged.where(~(F.col("order_date") < watermark) | watermark.isNull()).write.mode("overwrite")
-         .options(**writer_opts).partitionBy("batch_id").parquet(open_path))
-        (spark.createDataFrame([(seen, batch_id)], "max_date date, batch_id bigint").write.mode("overwrite")
-         .options(**writer_opts).partitionBy("batch_id").parquet(seen_path))
+def dated_lines(stream: DataFrame) -> DataFrame:
+    """Raw order lines that carry a date text.
 
-    return step
+    Lines without one are stamped with the run date when cleaned; in a
+    watermarked stream that date would close all earlier days at once.
+    """
+    return stream.where(F.trim("order_date") != "")
 
 
-def daily_city_revenue_closing(stream_with_city: DataFrame, output_path: str, state_root: str, checkpoint: str,
+def daily_city_revenue_closing(stream_with_city: DataFrame, output_path: str, checkpoint: str,
                                lateness_days: int = 7, trigger: dict | None = None) -> StreamingQuery:
     """Daily revenue per city, each (day, city) written once, when the day closes.
 
-    The watermark after a batch is the latest order date seen minus
-    ``lateness_days``.  A day closes (and is written) once it falls below the
-    watermark; rows dated before the watermark of earlier batches are
-    dropped, so a closed day never changes.  Spark's own watermark only
-    promises to keep rows within the lateness and may still aggregate older
-    ones, so this step keeps its own small state: open days as (day, city)
-    totals and the latest date, one version per batch.  Every batch writes
-    its own versions and output partition, so a replayed batch replaces
-    them and restarts neither lose nor repeat a day.
+    A day closes when the latest order date seen is more than
+    ``lateness_days`` past it.  Rows for closed days are dropped from the
+    second batch after the closing on; until then Spark may still count a
+    very late row for a day and city that had none.  Give it lines that
+    passed :func:`dated_lines`; dates that can't be read are left out.
     """
-    return (
-        stream_with_city.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(_close_days(state_root, output_path, lateness_days))
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
+    daily = (
+        stream_with_city.where(F.col("order_date").isNotNull())
+        .withColumn("day", F.col("order_date").cast("timestamp"))
+        .withWatermark("day", f"{lateness_days} days")
+        .groupBy("day", "city")
+        .agg(F.count(F.lit(1)).alias("order_lines"), F.sum("sales_amount").cast("bigint").alias("total_amount"))
+        .select(F.col("day").cast("date").alias("order_date"), "city", "order_lines", "total_amount")
     )
+    return append_to_table(daily, output_path, checkpoint, trigger)
 
 
 def closed_days(spark: SparkSession, output_path: str) -> DataFrame:
-    """Days written by :func:`daily_city_revenue_closing` (batch column dropped)."""
+    """Days written by :func:`daily_city_revenue_closing`."""
     try:
-        return spark.read.parquet(output_path).drop("batch_id")
+        return spark.read.parquet(output_path)
     except AnalysisException:
         return spark.createDataFrame([], "order_date date, city string, order_lines bigint, total_amount bigint")
 
