@@ -19,8 +19,9 @@ def _menu_master(c: Cleaned) -> DataFrame:
 
 
 def restaurant_performance(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Per-restaurant order summary over the complete master."""
-    return A.restaurant_performance(_master(Cleaned(spark, root, as_of)))
+    """Per-restaurant order summary."""
+    c = Cleaned(spark, root, as_of)
+    return A.restaurant_performance(c.orders, c.restaurant)
 
 
 def menu_price_analysis(spark: SparkSession, root: str) -> DataFrame:
@@ -30,7 +31,8 @@ def menu_price_analysis(spark: SparkSession, root: str) -> DataFrame:
 
 def popular_restaurants_by_city(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Top ten restaurants per city by order lines."""
-    return A.popular_restaurants_by_city(_master(Cleaned(spark, root, as_of)))
+    c = Cleaned(spark, root, as_of)
+    return A.popular_restaurants_by_city(c.orders, c.restaurant)
 
 
 def cuisine_performance(spark: SparkSession, root: str, as_of=None) -> DataFrame:

@@ -12,18 +12,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiffin.functions.cleaning import fill_default
 from tiffin.operators.quantiles import exact_median
-from tiffin.operators.relational import preview
+from tiffin.operators.relational import left_lookup, preview
 from tiffin.plans.cleaning import CLEANED_CTES
-from tiffin.plans.marts import MASTER_CTES, MENU_MASTER_CTES
+from tiffin.plans.marts import MASTER_CTES, MENU_MASTER_CTES, UNKNOWN_RESTAURANT
 
 
 # ------------------------------------------------------------ summaries
-def restaurant_performance(master: DataFrame) -> DataFrame:
+def _with_name_and_city(per_restaurant: DataFrame, restaurant: DataFrame) -> DataFrame:
+    """Add each restaurant's name and city to rows already aggregated by ``r_id``, so no order line is joined."""
+    names = restaurant.select("id", F.col("name").alias("restaurant_name"), "city")
+    return left_lookup(per_restaurant, names, "r_id", "id").withColumns(
+        {c: fill_default(c, UNKNOWN_RESTAURANT[c]) for c in ("restaurant_name", "city")}
+    )
+
+
+def restaurant_performance(orders: DataFrame, restaurant: DataFrame) -> DataFrame:
     """Per ``r_id`` in orders (NULL one group): lines, quantity, revenue, reach, period."""
-    # Name and city are fixed by r_id in the master, so grouping by them too
-    # gives the same groups and keeps the aggregation hash-based.
-    return master.groupBy("r_id", "restaurant_name", "city").agg(
+    per = orders.groupBy("r_id").agg(
         F.count(F.lit(1)).alias("order_lines"),
         F.sum("sales_qty").cast("bigint").alias("total_qty"),
         F.sum("sales_amount").cast("bigint").alias("total_amount"),
@@ -32,6 +39,7 @@ def restaurant_performance(master: DataFrame) -> DataFrame:
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
+    return _with_name_and_city(per, restaurant).select("r_id", "restaurant_name", "city", *per.columns[1:])
 
 
 def menu_price_analysis(menu: DataFrame) -> DataFrame:
@@ -55,12 +63,13 @@ def menu_price_analysis(menu: DataFrame) -> DataFrame:
     )
 
 
-def popular_restaurants_by_city(master: DataFrame, top: int = 10) -> DataFrame:
+def popular_restaurants_by_city(orders: DataFrame, restaurant: DataFrame, top: int = 10) -> DataFrame:
     """Top ``top`` restaurants per city by order lines (ties: smaller ``r_id``)."""
-    per = master.where(F.col("r_id").isNotNull()).groupBy("city", "r_id", "restaurant_name").agg(
+    per = orders.where(F.col("r_id").isNotNull()).groupBy("r_id").agg(
         F.count(F.lit(1)).alias("order_lines"),
         F.sum("sales_amount").cast("bigint").alias("total_amount"),
     )
+    per = _with_name_and_city(per, restaurant)
     w = Window.partitionBy("city").orderBy(F.col("order_lines").desc(), F.col("r_id").asc())
     return (
         per.withColumn("rank", F.row_number().over(w))
