@@ -1,6 +1,7 @@
 """Estimates within their error bounds, models above their quality bars,
 components equal to a union-find, all on the shared test data."""
 
+import datetime
 import os
 from collections import defaultdict
 
@@ -11,6 +12,7 @@ from tiffin.jobs.common import Cleaned
 from tiffin.operators.graph import bipartite_components, component_sizes
 from tiffin.operators.sketches import bernoulli_sample, numbered_copies
 from tiffin.plans import estimates, models
+from tiffin.plans.analytics import with_restaurant
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +82,35 @@ def test_models_meet_quality_bars(spark, sf):
     assert preds.where((F.col("predicted_rating") < 1) | (F.col("predicted_rating") > 5)).count() == 0
 
 
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_forecast_of_a_held_out_month(spark, data_dir, size):
+    """December forecast from earlier orders: total within a tenth, days closer than one mean for all cities."""
+    c = Cleaned(spark, os.path.join(data_dir, size))
+    cities = c.restaurant_columns("city")
+    forecast = {(r[0], r[1]): r[2] for r in
+                models.daily_revenue_forecast(c.orders, cities, datetime.date(2020, 12, 1)).collect()}
+    assert {d for _, d in forecast} == {datetime.date(2020, 12, d) for d in range(1, 32)}
+    december = c.orders.where("order_date between '2020-12-01' and '2020-12-31' and sales_amount < 1000000000")
+    per = december.groupBy("r_id", "order_date").agg(F.sum("sales_amount").alias("amount"))
+    actual = {(r[0], r[1]): r[2] for r in with_restaurant(per, cities, city="city")
+              .groupBy("city", "order_date").agg(F.sum("amount")).collect()}
+    assert abs(sum(forecast.values()) / sum(actual.values()) - 1) <= 0.1
+    flat = sum(forecast.values()) / len(forecast)
+    error = sum(abs(v - actual.get(k, 0)) for k, v in forecast.items())
+    assert error < sum(abs(flat - actual.get(k, 0)) for k in forecast)
+
+
+def test_segments_separate_spending(spark, sf):
+    c = Cleaned(spark, sf)
+    rows = models.user_segments_kmeans(c.orders, c.as_of).collect()
+    assert len(rows) == c.orders.where("user_id is not null").select("user_id").distinct().count()
+    spend = defaultdict(list)
+    for r in rows:
+        spend[r["segment"]].append(r["monetary"])
+    means = [sum(spend[k]) / len(spend[k]) for k in range(4)]
+    assert set(spend) == {0, 1, 2, 3} and means == sorted(means)
+
+
 def test_components_match_union_find(spark):
     # Made-up edges: two communities, one isolated pair, a repeated edge.
     edges = [(1, 10), (2, 10), (2, 11), (3, 11), (4, 12), (5, 13), (6, 13), (6, 14), (7, 14), (1, 10)]

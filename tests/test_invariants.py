@@ -63,8 +63,7 @@ def test_quarantine_plus_cleaned_is_raw(spark, data_dir):
 
 
 def test_rollup_levels_share_the_grand_total(cleaned):
-    master = marts.complete_master_table(marts.orders_users_master(cleaned.orders, cleaned.users), cleaned.restaurant)
-    sums = {r[0]: r[1] for r in analytics.revenue_rollup_city_restaurant(master).groupBy("level")
+    sums = {r[0]: r[1] for r in analytics.revenue_rollup_city_restaurant(cleaned.orders, cleaned.restaurant).groupBy("level")
             .agg(F.sum("total_amount")).collect()}
     assert len(set(sums.values())) == 1
 

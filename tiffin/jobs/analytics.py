@@ -7,11 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tiffin.jobs.common import Cleaned
 from tiffin.operators import audit
 from tiffin.plans import analytics as A
-from tiffin.plans import marts
-
-
-def _master(c: Cleaned) -> DataFrame:
-    return marts.complete_master_table(marts.orders_users_master(c.orders, c.users), c.restaurant)
+from tiffin.plans import cleaning, marts
 
 
 def _menu_master(c: Cleaned) -> DataFrame:
@@ -21,7 +17,7 @@ def _menu_master(c: Cleaned) -> DataFrame:
 def restaurant_performance(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Per-restaurant order summary."""
     c = Cleaned(spark, root, as_of)
-    return A.restaurant_performance(c.orders, c.restaurant)
+    return A.restaurant_performance(c.orders, c.restaurant_columns("name", "city"))
 
 
 def menu_price_analysis(spark: SparkSession, root: str) -> DataFrame:
@@ -32,23 +28,27 @@ def menu_price_analysis(spark: SparkSession, root: str) -> DataFrame:
 def popular_restaurants_by_city(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Top ten restaurants per city by order lines."""
     c = Cleaned(spark, root, as_of)
-    return A.popular_restaurants_by_city(c.orders, c.restaurant)
+    return A.popular_restaurants_by_city(c.orders, c.restaurant_columns("name", "city"))
 
 
 def cuisine_performance(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Order volume, revenue and reach per restaurant cuisine text."""
-    return A.cuisine_performance(_master(Cleaned(spark, root, as_of)))
+    c = Cleaned(spark, root, as_of)
+    return A.cuisine_performance(c.orders, c.restaurant_columns("cuisine"))
 
 
 def demographic_spending(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Spend by gender, age decade and occupation."""
     c = Cleaned(spark, root, as_of)
-    return A.demographic_spending(marts.orders_users_master(c.orders, c.users))
+    return A.demographic_spending(
+        c.orders, cleaning.clean_users(c.raw.users, columns=["user_id", "gender", "age", "occupation"])
+    )
 
 
 def monthly_revenue_by_city_currency(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Monthly lines, quantity and revenue per city and currency."""
-    return A.monthly_revenue_by_city_currency(_master(Cleaned(spark, root, as_of)))
+    c = Cleaned(spark, root, as_of)
+    return A.monthly_revenue_by_city_currency(c.orders, c.restaurant_columns("city"))
 
 
 def daily_sales_moving_average(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -58,7 +58,8 @@ def daily_sales_moving_average(spark: SparkSession, root: str, as_of=None) -> Da
 
 def revenue_rollup_city_restaurant(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Revenue subtotals per city and restaurant, per city, and in total."""
-    return A.revenue_rollup_city_restaurant(_master(Cleaned(spark, root, as_of)))
+    c = Cleaned(spark, root, as_of)
+    return A.revenue_rollup_city_restaurant(c.orders, c.restaurant_columns("city"))
 
 
 def monthly_revenue_pivot_by_currency(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -178,9 +179,10 @@ def restaurant_co_customer_similarity(spark: SparkSession, root: str) -> DataFra
 
 def restaurant_monthly_growth(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Month-over-month revenue per restaurant."""
-    return A.restaurant_monthly_growth(_master(Cleaned(spark, root, as_of)))
+    return A.restaurant_monthly_growth(Cleaned(spark, root, as_of).orders)
 
 
 def currency_mix_by_city(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Order lines and revenue per currency in each city."""
-    return A.currency_mix_by_city(_master(Cleaned(spark, root, as_of)))
+    c = Cleaned(spark, root, as_of)
+    return A.currency_mix_by_city(c.orders, c.restaurant_columns("city"))

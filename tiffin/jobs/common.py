@@ -35,6 +35,10 @@ class Cleaned:
     def restaurant(self) -> DataFrame:
         return cleaning.clean_restaurant(self.raw.restaurant)
 
+    def restaurant_columns(self, *columns: str) -> DataFrame:
+        """``id`` and the named columns of the cleaned restaurants; no others are read."""
+        return cleaning.clean_restaurant(self.raw.restaurant, ["id", *columns])
+
     @cached_property
     def menu(self) -> DataFrame:
         return cleaning.clean_menu(self.raw.menu)

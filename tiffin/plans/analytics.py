@@ -16,15 +16,20 @@ from tiffin.functions.cleaning import fill_default
 from tiffin.operators.quantiles import exact_median
 from tiffin.operators.relational import left_lookup, preview
 from tiffin.plans.cleaning import CLEANED_CTES
-from tiffin.plans.marts import MASTER_CTES, MENU_MASTER_CTES, UNKNOWN_RESTAURANT
+from tiffin.plans.marts import MASTER_CTES, MENU_MASTER_CTES, UNKNOWN_RESTAURANT, UNKNOWN_USER
 
 
 # ------------------------------------------------------------ summaries
-def _with_name_and_city(per_restaurant: DataFrame, restaurant: DataFrame) -> DataFrame:
-    """Add each restaurant's name and city to rows already aggregated by ``r_id``, so no order line is joined."""
-    names = restaurant.select("id", F.col("name").alias("restaurant_name"), "city")
-    return left_lookup(per_restaurant, names, "r_id", "id").withColumns(
-        {c: fill_default(c, UNKNOWN_RESTAURANT[c]) for c in ("restaurant_name", "city")}
+def with_restaurant(per_restaurant: DataFrame, restaurant: DataFrame, **columns: str) -> DataFrame:
+    """Add restaurant columns (``result_name="source"``) to rows already aggregated by ``r_id``.
+
+    No order line is joined, so a restaurant with a tenth of all lines costs
+    the join no more than any other.  Unknown restaurants get the stand-in
+    values of the wide order table.
+    """
+    wanted = restaurant.select("id", *[F.col(source).alias(name) for name, source in columns.items()])
+    return left_lookup(per_restaurant, wanted, "r_id", "id").withColumns(
+        {name: fill_default(name, UNKNOWN_RESTAURANT[name]) for name in columns}
     )
 
 
@@ -39,7 +44,7 @@ def restaurant_performance(orders: DataFrame, restaurant: DataFrame) -> DataFram
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
-    return _with_name_and_city(per, restaurant).select("r_id", "restaurant_name", "city", *per.columns[1:])
+    return with_restaurant(per, restaurant, restaurant_name="name", city="city").select("r_id", "restaurant_name", "city", *per.columns[1:])
 
 
 def menu_price_analysis(menu: DataFrame) -> DataFrame:
@@ -69,7 +74,7 @@ def popular_restaurants_by_city(orders: DataFrame, restaurant: DataFrame, top: i
         F.count(F.lit(1)).alias("order_lines"),
         F.sum("sales_amount").cast("bigint").alias("total_amount"),
     )
-    per = _with_name_and_city(per, restaurant)
+    per = with_restaurant(per, restaurant, restaurant_name="name", city="city")
     w = Window.partitionBy("city").orderBy(F.col("order_lines").desc(), F.col("r_id").asc())
     return (
         per.withColumn("rank", F.row_number().over(w))
@@ -78,38 +83,50 @@ def popular_restaurants_by_city(orders: DataFrame, restaurant: DataFrame, top: i
     )
 
 
-def cuisine_performance(master: DataFrame) -> DataFrame:
+def cuisine_performance(orders: DataFrame, restaurant: DataFrame) -> DataFrame:
     """Per restaurant cuisine text: lines, revenue, mean amount, restaurants, users."""
-    return master.groupBy("restaurant_cuisine").agg(
-        F.count(F.lit(1)).alias("order_lines"),
-        F.sum("sales_amount").cast("bigint").alias("total_amount"),
-        F.avg("sales_amount").alias("avg_amount"),
+    per = orders.groupBy("r_id", "user_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("sales_amount").alias("amount"), F.count("sales_amount").alias("amounts")
+    )
+    return with_restaurant(per, restaurant, restaurant_cuisine="cuisine").groupBy("restaurant_cuisine").agg(
+        F.sum("lines").alias("order_lines"),
+        F.sum("amount").cast("bigint").alias("total_amount"),
+        F.try_divide(F.sum("amount"), F.sum("amounts")).alias("avg_amount"),
         F.count_distinct("r_id").alias("distinct_restaurants"),
         F.count_distinct("user_id").alias("distinct_users"),
     )
 
 
-def demographic_spending(orders_users: DataFrame) -> DataFrame:
-    """Spend per (gender, age decade, occupation) of the ordering user."""
-    banded = orders_users.withColumn("age_band", (F.floor(F.col("age") / 10) * 10).cast("int"))
+def demographic_spending(orders: DataFrame, users: DataFrame) -> DataFrame:
+    """Spend per (gender, age decade, occupation) of the ordering user.
+
+    Lines are summed per user before users are looked up, so each known user
+    id is one row and counting rows counts users.
+    """
+    per = orders.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("sales_amount").alias("amount"), F.count("sales_amount").alias("amounts")
+    )
+    known = left_lookup(per, users.select("user_id", "gender", "age", "occupation"), "user_id", "user_id").withColumns(
+        {c: fill_default(c, UNKNOWN_USER[c]) for c in ("gender", "age", "occupation")}
+    )
+    banded = known.withColumn("age_band", (F.floor(F.col("age") / 10) * 10).cast("int"))
     return banded.groupBy("gender", "age_band", "occupation").agg(
-        F.count_distinct("user_id").alias("distinct_users"),
-        F.count(F.lit(1)).alias("order_lines"),
-        F.sum("sales_amount").cast("bigint").alias("total_amount"),
-        F.avg("sales_amount").alias("avg_amount"),
+        F.count("user_id").alias("distinct_users"),
+        F.sum("lines").alias("order_lines"),
+        F.sum("amount").cast("bigint").alias("total_amount"),
+        F.try_divide(F.sum("amount"), F.sum("amounts")).alias("avg_amount"),
     )
 
 
-def monthly_revenue_by_city_currency(master: DataFrame) -> DataFrame:
+def monthly_revenue_by_city_currency(orders: DataFrame, restaurant: DataFrame) -> DataFrame:
     """Lines, quantity and revenue per (month, city, currency); NULL month a group."""
-    return (
-        master.withColumn("month", F.trunc("order_date", "month"))
-        .groupBy("month", "city", "currency")
-        .agg(
-            F.count(F.lit(1)).alias("order_lines"),
-            F.sum("sales_qty").cast("bigint").alias("total_qty"),
-            F.sum("sales_amount").cast("bigint").alias("total_amount"),
-        )
+    per = orders.groupBy("r_id", F.trunc("order_date", "month").alias("month"), "currency").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("sales_qty").alias("qty"), F.sum("sales_amount").alias("amount")
+    )
+    return with_restaurant(per, restaurant, city="city").groupBy("month", "city", "currency").agg(
+        F.sum("lines").alias("order_lines"),
+        F.sum("qty").cast("bigint").alias("total_qty"),
+        F.sum("amount").cast("bigint").alias("total_amount"),
     )
 
 
@@ -134,12 +151,13 @@ def daily_sales_moving_average(orders: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-def revenue_rollup_city_restaurant(master: DataFrame) -> DataFrame:
+def revenue_rollup_city_restaurant(orders: DataFrame, restaurant: DataFrame) -> DataFrame:
     """Revenue at (city, restaurant), city and grand-total levels via ROLLUP."""
-    rolled = master.rollup("city", "r_id").agg(
+    per = orders.groupBy("r_id").agg(F.count(F.lit(1)).alias("lines"), F.sum("sales_amount").alias("amount"))
+    rolled = with_restaurant(per, restaurant, city="city").rollup("city", "r_id").agg(
         F.grouping_id().alias("gid"),
-        F.count(F.lit(1)).alias("order_lines"),
-        F.sum("sales_amount").cast("bigint").alias("total_amount"),
+        F.sum("lines").alias("order_lines"),
+        F.sum("amount").cast("bigint").alias("total_amount"),
     )
     level = F.when(F.col("gid") == 0, "city_restaurant").when(F.col("gid") == 1, "city").otherwise("total")
     return rolled.select(level.alias("level"), "city", "r_id", "order_lines", "total_amount")
@@ -598,7 +616,7 @@ WHERE rank <= 5
 """
 
 
-def restaurant_monthly_growth(master: DataFrame) -> DataFrame:
+def restaurant_monthly_growth(orders: DataFrame) -> DataFrame:
     """Per restaurant and month: revenue, the previous calendar month's revenue, growth.
 
     Months are aggregated first; the previous month is found by joining each
@@ -607,7 +625,7 @@ def restaurant_monthly_growth(master: DataFrame) -> DataFrame:
     restaurant had no lines that month; ``growth`` is NULL when it is 0.
     """
     monthly = (
-        master.where(F.col("r_id").isNotNull() & F.col("order_date").isNotNull())
+        orders.where(F.col("r_id").isNotNull() & F.col("order_date").isNotNull())
         .groupBy("r_id", F.trunc("order_date", "month").alias("month"))
         .agg(F.count(F.lit(1)).alias("order_lines"), F.sum("sales_amount").cast("bigint").alias("total_amount"))
     )
@@ -622,14 +640,17 @@ def restaurant_monthly_growth(master: DataFrame) -> DataFrame:
     return joined.select("r_id", "month", "order_lines", "total_amount", "prev_amount", growth.alias("growth"))
 
 
-def currency_mix_by_city(master: DataFrame) -> DataFrame:
+def currency_mix_by_city(orders: DataFrame, restaurant: DataFrame) -> DataFrame:
     """Per city and currency: order lines, revenue and the currency's share of the city's lines.
 
     The city totals come from a window over the (city, currency) aggregate,
     which has one row per currency in a city.
     """
-    mix = master.groupBy("city", "currency").agg(
-        F.count(F.lit(1)).alias("order_lines"), F.sum("sales_amount").cast("bigint").alias("total_amount")
+    per = orders.groupBy("r_id", "currency").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("sales_amount").alias("amount")
+    )
+    mix = with_restaurant(per, restaurant, city="city").groupBy("city", "currency").agg(
+        F.sum("lines").alias("order_lines"), F.sum("amount").cast("bigint").alias("total_amount")
     )
     city_lines = F.sum("order_lines").over(Window.partitionBy("city"))
     return mix.withColumn("line_share", F.col("order_lines") / city_lines)

@@ -8,8 +8,10 @@ rows whose key is NULL.  Orders are cleaned row by row with no shuffle.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tiffin.functions import (
     code_or_default,
@@ -25,6 +27,17 @@ from tiffin.functions import (
 from tiffin.operators.relational import dedupe_by_key, require_keys
 
 
+def _clean_catalogue(raw: DataFrame, key: str, rules: dict[str, Column], columns: Sequence[str] | None) -> DataFrame:
+    """One row per non-NULL ``key``, each column by its rule.
+
+    ``columns`` limits the result; the scan and the shuffle then carry only
+    those, since a deduplication would keep all others alive.
+    """
+    wanted = list(columns or rules)
+    kept = require_keys(dedupe_by_key(raw.select("serial_no", *wanted), [key]), [key])
+    return kept.select(*[rules[c].alias(c) for c in wanted])
+
+
 def clean_food(raw: DataFrame) -> DataFrame:
     """One row per non-NULL ``f_id``: trimmed item, trimmed upper-case diet flag."""
     kept = require_keys(dedupe_by_key(raw, ["f_id"]), ["f_id"])
@@ -35,22 +48,21 @@ def clean_food(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_restaurant(raw: DataFrame) -> DataFrame:
-    """One row per non-NULL ``id`` with rating, rating count and cost parsed from text."""
-    kept = require_keys(dedupe_by_key(raw, ["id"]), ["id"])
-    return kept.select(
-        "id",
-        trim_text("name").alias("name"),
-        trim_text("city").alias("city"),
-        decimal_from_text("rating").alias("rating"),
-        integer_from_text("rating_count").alias("rating_count"),
-        integer_from_text("cost").alias("cost"),
-        trim_text("cuisine").alias("cuisine"),
-        "lic_no",
-        "link",
-        "address",
-        "menu",
-    )
+def clean_restaurant(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per non-NULL ``id`` with rating, rating count and cost parsed from text; all or some ``columns``."""
+    return _clean_catalogue(raw, "id", {
+        "id": F.col("id"),
+        "name": trim_text("name"),
+        "city": trim_text("city"),
+        "rating": decimal_from_text("rating"),
+        "rating_count": integer_from_text("rating_count"),
+        "cost": integer_from_text("cost"),
+        "cuisine": trim_text("cuisine"),
+        "lic_no": F.col("lic_no"),
+        "link": F.col("link"),
+        "address": F.col("address"),
+        "menu": F.col("menu"),
+    }, columns)
 
 
 def clean_menu(raw: DataFrame) -> DataFrame:
@@ -70,30 +82,24 @@ def clean_menu(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_users(raw: DataFrame, keep_password: bool = False) -> DataFrame:
-    """One row per non-NULL ``user_id``; text normalised, income digits parsed.
+def clean_users(raw: DataFrame, keep_password: bool = False, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per non-NULL ``user_id``; text normalised, income digits parsed; all or some ``columns``.
 
     The stored credential is withheld unless ``keep_password`` is set.
     """
-    source = raw if keep_password else raw.drop("password")
-    kept = require_keys(dedupe_by_key(source, ["user_id"]), ["user_id"])
-    cols = [
-        "user_id",
-        trim_text("name").alias("name"),
-        lower_email("email").alias("email"),
-    ]
-    if keep_password:
-        cols.append("password")
-    cols += [
-        "age",
-        upper_code("gender").alias("gender"),
-        trim_text("marital_status").alias("marital_status"),
-        trim_text("occupation").alias("occupation"),
-        integer_from_text("monthly_income").alias("monthly_income"),
-        "educational_qualifications",
-        "family_size",
-    ]
-    return kept.select(*cols)
+    return _clean_catalogue(raw, "user_id", {
+        "user_id": F.col("user_id"),
+        "name": trim_text("name"),
+        "email": lower_email("email"),
+        **({"password": F.col("password")} if keep_password else {}),
+        "age": F.col("age"),
+        "gender": upper_code("gender"),
+        "marital_status": trim_text("marital_status"),
+        "occupation": trim_text("occupation"),
+        "monthly_income": integer_from_text("monthly_income"),
+        "educational_qualifications": F.col("educational_qualifications"),
+        "family_size": F.col("family_size"),
+    }, columns)
 
 
 def clean_order_columns(raw: DataFrame, as_of: _dt.date | str, keep_serial_no: bool = False) -> DataFrame:
