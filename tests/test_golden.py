@@ -1,11 +1,14 @@
 """A small hand-written export (odd rows included) run from CSV through every table."""
 
 import datetime as dt
+import zipfile
 
 import pytest
 
+from tiffin.jobs import io as jobs_io
 from tiffin.operators import audit
 from tiffin.plans import cleaning, marts, pipeline
+from tiffin.settings import INPUT_FORMAT_CONF
 from tiffin.sinks.parquet import parquet_scan
 from tiffin.sources.csv import csv_scan
 from tiffin.tables import RAW_SCHEMAS
@@ -170,3 +173,26 @@ def test_pipeline_writes_thirteen_tables(spark, golden, tmp_path):
     again = {(r[0], r[1]): r[2] for r in pipeline.run_transform(spark, str(root), out, AS_OF).collect()}
     assert again == report
     assert parquet_scan(spark, out, "stage1", "orders").count() == 6
+
+
+@pytest.mark.parametrize("stored_as", ["csv", "zip"])
+def test_transform_reads_csv_exports(spark, tmp_path, stored_as):
+    root, out = tmp_path / "raw", str(tmp_path / "out")
+    root.mkdir()
+    if stored_as == "csv":
+        for name, text in FILES.items():
+            (root / f"{name}.csv").write_text(text, encoding="utf-8")
+    else:
+        with zipfile.ZipFile(root / "export.zip", "w") as archive:
+            for name, text in FILES.items():
+                archive.writestr(f"{name}.csv", text)
+    spark.conf.set(INPUT_FORMAT_CONF, stored_as)
+    try:
+        first, again = [{(r[0], r[1]): r[2] for r in jobs_io.transform_run(spark, str(root), AS_OF, out).collect()}
+                        for _ in range(2)]
+    finally:
+        spark.conf.unset(INPUT_FORMAT_CONF)
+    assert len(first) == 13 and first == again
+    assert {(r[0], r[1]): r[2] for r in pipeline.stored_row_counts(spark, out).collect()} == first
+    names = rows(parquet_scan(spark, out, "stage2", "complete_master_table"), "r_id", "user_name", "restaurant_name")
+    assert names[0] == (1, "Ash", "Blue Door") and len(names) == 6

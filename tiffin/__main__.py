@@ -1,7 +1,7 @@
 """Command line: ``python -m tiffin transform|stage|quarantine|publish ...``.
 
-    python -m tiffin transform RAW_ROOT OUTPUT_ROOT [--as-of YYYY-MM-DD]
-    python -m tiffin quarantine RAW_ROOT OUTPUT_ROOT
+    python -m tiffin transform RAW_ROOT OUTPUT_ROOT [--as-of YYYY-MM-DD] [--input-format parquet|csv|zip]
+    python -m tiffin quarantine RAW_ROOT OUTPUT_ROOT [--input-format parquet|csv|zip]
     python -m tiffin publish OUTPUT_ROOT JDBC_URL [--user U --password-env VAR --driver CLASS]
 
 ``transform`` writes stage1, stage2 and stage3 under OUTPUT_ROOT and prints
@@ -18,7 +18,7 @@ import logging
 import os
 import sys
 
-from tiffin.settings import build_session
+from tiffin.settings import INPUT_FORMAT_CONF, build_session
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -31,6 +31,8 @@ def main(argv: list[str] | None = None) -> int:
     q = sub.add_parser("quarantine", help="write discarded raw catalogue rows beside the cleaned tables")
     q.add_argument("raw_root")
     q.add_argument("output_root")
+    for reader in (t, q):
+        reader.add_argument("--input-format", choices=("parquet", "csv", "zip"), help="how the raw exports are stored")
     p = sub.add_parser("publish", help="load stored stage2 and stage3 tables over JDBC")
     p.add_argument("output_root")
     p.add_argument("url")
@@ -42,6 +44,8 @@ def main(argv: list[str] | None = None) -> int:
 
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(message)s")
     spark = build_session()
+    if getattr(args, "input_format", None):
+        spark.conf.set(INPUT_FORMAT_CONF, args.input_format)
     from tiffin.plans import pipeline
     from tiffin.sources.raw import RawInputs
 

@@ -1,8 +1,9 @@
 """Jobs that write stage tables, each of ``(spark, root)``.
 
-Output goes to a fresh run folder below the session's shared work folder
-(``tiffin.workDir`` or ``spark.checkpoint.dir``); the returned DataFrame
-reports or reads back what was written.
+Output goes to ``output_root`` where a job takes one and it is given (a rerun
+then replaces the earlier run's tables), else to a fresh run folder below the
+session's shared work folder (``tiffin.workDir`` or ``spark.checkpoint.dir``).
+The returned DataFrame reports or reads back what was written.
 """
 
 from __future__ import annotations
@@ -19,14 +20,14 @@ from tiffin.sources.raw import RawInputs
 from tiffin.tables import CATALOGUES
 
 
-def transform_run(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Run the whole transform into a new output root; (layer, table, rows)."""
-    return pipeline.run_transform(spark, root, new_run_folder(spark, "transform"), resolve_as_of(spark, as_of))
+def transform_run(spark: SparkSession, root: str, as_of=None, output_root: str | None = None) -> DataFrame:
+    """Run the whole transform; (layer, table, rows)."""
+    return pipeline.run_transform(spark, root, output_root or new_run_folder(spark, "transform"), as_of)
 
 
-def stage1_clean_run(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def stage1_clean_run(spark: SparkSession, root: str, as_of=None, output_root: str | None = None) -> DataFrame:
     """Write the five cleaned tables; (table, rows)."""
-    return pipeline.run_stage1(spark, root, new_run_folder(spark, "stage1"), as_of)
+    return pipeline.run_stage1(spark, root, output_root or new_run_folder(spark, "stage1"), as_of)
 
 
 def _cleaned_once(spark: SparkSession, root: str, as_of, out: str) -> tuple[dict[str, DataFrame], dict[str, int]]:
@@ -39,16 +40,16 @@ def _cleaned_once(spark: SparkSession, root: str, as_of, out: str) -> tuple[dict
     return pipeline.read_layer(spark, out, "stage1"), rows
 
 
-def stage2_master_run(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def stage2_master_run(spark: SparkSession, root: str, as_of=None, output_root: str | None = None) -> DataFrame:
     """Write the three master tables (audits logged); (table, rows)."""
-    out = new_run_folder(spark, "stage2")
+    out = output_root or new_run_folder(spark, "stage2")
     cleaned, rows = _cleaned_once(spark, root, as_of, out)
     return pipeline.run_stage2(spark, cleaned, out, rows)
 
 
-def stage3_summary_run(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def stage3_summary_run(spark: SparkSession, root: str, as_of=None, output_root: str | None = None) -> DataFrame:
     """Write the five lookup and summary tables; (table, rows)."""
-    out = new_run_folder(spark, "stage3")
+    out = output_root or new_run_folder(spark, "stage3")
     cleaned, rows = _cleaned_once(spark, root, as_of, out)
     return pipeline.run_stage3(spark, cleaned, out, rows)
 

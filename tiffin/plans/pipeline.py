@@ -86,6 +86,21 @@ def write_layer(tables: Mapping[str, DataFrame], root: str, layer: str, concurre
     return {name: future.result() for name, future in futures.items()}
 
 
+def write_masters(spark: SparkSession, cleaned: Mapping[str, DataFrame], root: str,
+                  cleaned_rows: Mapping[str, int] | None = None) -> dict[str, int]:
+    """Write ``stage2``; return rows per table.
+
+    The complete master is built from the stored order-user master, so order
+    lines are joined to users once.
+    """
+    tables = masters(cleaned, cleaned_rows)
+    del tables["complete_master_table"]
+    rows = write_layer(tables, root, "stage2")
+    complete = marts.complete_master_table(parquet_scan(spark, root, "stage2", "orders_users_master"),
+                                           cleaned["restaurant"], (cleaned_rows or {}).get("restaurant"))
+    return rows | write_layer({"complete_master_table": complete}, root, "stage2")
+
+
 def join_audits(cleaned: Mapping[str, DataFrame], joined_rows: Mapping[str, int],
                 cleaned_rows: Mapping[str, int] | None = None) -> tuple[list, list]:
     """Row counts of cleaned inputs and joins, and distinct keys of the order joins."""
@@ -121,7 +136,7 @@ def run_stage2(spark: SparkSession, cleaned: Mapping[str, DataFrame], output_roo
 
     The audits (row counts and distinct join keys) are logged.
     """
-    rows = write_layer(masters(cleaned, cleaned_rows), output_root, "stage2")
+    rows = write_masters(spark, cleaned, output_root, cleaned_rows)
     join_audits(cleaned, rows, cleaned_rows)
     return spark.createDataFrame(list(rows.items()), "table string, rows bigint")
 
@@ -147,7 +162,7 @@ def run_transform(spark: SparkSession, raw_root: str, output_root: str, as_of=No
     as_of = resolve_as_of(spark, as_of)
     stage1_rows = write_layer(clean_all(RawInputs(spark, raw_root), as_of), output_root, "stage1")
     cleaned = read_layer(spark, output_root, "stage1")
-    stage2_rows = write_layer(masters(cleaned, stage1_rows), output_root, "stage2")
+    stage2_rows = write_masters(spark, cleaned, output_root, stage1_rows)
     join_audits(cleaned, stage2_rows, stage1_rows)
     stage3_rows = write_layer(summaries(cleaned, stage1_rows), output_root, "stage3")
     entries = [("stage1", t, n) for t, n in stage1_rows.items()]

@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 DEFAULT_AS_OF = _dt.date(2021, 1, 1)
 
 AS_OF_CONF = "tiffin.asOf"
+INPUT_FORMAT_CONF = "tiffin.inputFormat"
 WORK_DIR_CONF = "tiffin.workDir"
 
 # Session options the jobs are designed for.  Adaptive execution re-plans

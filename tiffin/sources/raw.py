@@ -1,24 +1,41 @@
-"""Access to the five raw exports stored as Parquet tables under one root."""
+"""Access to the five raw exports under one root folder.
+
+The session setting ``tiffin.inputFormat`` says how they are stored:
+
+* ``parquet`` (the default): ``raw_orders.parquet`` and so on;
+* ``csv``: ``raw_orders.csv`` and so on, each a file or a folder of files;
+* ``zip``: any number of zip archives with members ``raw_orders.csv`` and so on.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tiffin.settings import INPUT_FORMAT_CONF
+from tiffin.sources.archive import zip_csv_scan
+from tiffin.sources.csv import csv_scan
 from tiffin.tables import RAW_SCHEMAS, raw_schema
 
 
-def raw_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+def raw_path(root: str, name: str, suffix: str = "parquet") -> str:
+    return f"{root.rstrip('/')}/{name}.{suffix}"
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw export bound to its declared schema.
 
-    Only the columns a plan uses are read (Parquet column pruning) and row
-    filters reach the scan as pushed predicates.
+    From Parquet, only the columns a plan uses are read and row filters
+    reach the scan as pushed predicates.
     """
     if name not in RAW_SCHEMAS:
         raise KeyError(f"unknown raw table {name!r}")
+    stored_as = spark.conf.get(INPUT_FORMAT_CONF, "parquet")
+    if stored_as == "csv":
+        return csv_scan(spark, raw_path(root, name, "csv"), raw_schema(name))
+    if stored_as == "zip":
+        return zip_csv_scan(spark, root, f"{name}.csv", raw_schema(name))
+    if stored_as != "parquet":
+        raise ValueError(f"{INPUT_FORMAT_CONF} must be parquet, csv or zip, not {stored_as!r}")
     return spark.read.schema(raw_schema(name)).parquet(raw_path(root, name))
 
 
