@@ -8,11 +8,13 @@ The returned DataFrame reports or reads back what was written.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.jobs.common import Cleaned
-from tiffin.plans import marts, pipeline
+from tiffin.plans import marts, pipeline, release
 from tiffin.settings import new_run_folder, resolve_as_of
 from tiffin.sinks.contract import check_contracts, conform_to_contract
 from tiffin.sinks.parquet import parquet_scan, parquet_sink
@@ -98,3 +100,15 @@ def conform_complete_master(spark: SparkSession, root: str, as_of=None) -> DataF
     c = Cleaned(spark, root, as_of, spread_orders=True)
     master = marts.complete_master_table(marts.orders_users_master(c.orders, c.users), c.restaurant)
     return conform_to_contract(master, "complete_master_table")
+
+
+def anonymised_order_release(spark: SparkSession, root: str, as_of=None, secret: str | None = None,
+                             k: int = 5) -> DataFrame:
+    """Order lines without personal data; profiles of fewer than ``k`` users are hidden.
+
+    Without a ``secret`` a random one is used and forgotten, so the user keys
+    of two releases can't be matched.
+    """
+    c = Cleaned(spark, root, as_of, spread_orders=True)
+    return release.anonymised_order_release(c.orders, c.users, c.restaurant_columns("name", "city", "cuisine"),
+                                            secret or secrets.token_hex(32), k)

@@ -48,9 +48,9 @@ def clean_food(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_restaurant(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per non-NULL ``id`` with rating, rating count and cost parsed from text; all or some ``columns``."""
-    return _clean_catalogue(raw, "id", {
+def restaurant_rules() -> dict[str, Column]:
+    """Every cleaned restaurant column as an expression over the raw row."""
+    return {
         "id": F.col("id"),
         "name": trim_text("name"),
         "city": trim_text("city"),
@@ -62,7 +62,12 @@ def clean_restaurant(raw: DataFrame, columns: Sequence[str] | None = None) -> Da
         "link": F.col("link"),
         "address": F.col("address"),
         "menu": F.col("menu"),
-    }, columns)
+    }
+
+
+def clean_restaurant(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per non-NULL ``id`` with rating, rating count and cost parsed from text; all or some ``columns``."""
+    return _clean_catalogue(raw, "id", restaurant_rules(), columns)
 
 
 def clean_menu(raw: DataFrame) -> DataFrame:
@@ -135,14 +140,17 @@ FROM (SELECT *, row_number() OVER (PARTITION BY f_id ORDER BY serial_no) AS rn F
 WHERE rn = 1 AND f_id IS NOT NULL
 """
 
-CLEAN_RESTAURANT_SQL = """
-SELECT id, trim(name, ' ') AS name, trim(city, ' ') AS city,
+RESTAURANT_COLUMNS_SQL = """
+       id, trim(name, ' ') AS name, trim(city, ' ') AS city,
        TRY_CAST(regexp_replace(rating, '[^0-9.]', '', 'g') AS FLOAT) AS rating,
        CASE WHEN regexp_replace(rating_count, '[^0-9]', '', 'g') ~ '^[0-9]+$'
             THEN TRY_CAST(regexp_replace(rating_count, '[^0-9]', '', 'g') AS INTEGER) END AS rating_count,
        CASE WHEN regexp_replace(cost, '[^0-9]', '', 'g') ~ '^[0-9]+$'
             THEN TRY_CAST(regexp_replace(cost, '[^0-9]', '', 'g') AS INTEGER) END AS cost,
        trim(cuisine, ' ') AS cuisine, lic_no, link, address, menu
+"""
+
+CLEAN_RESTAURANT_SQL = "SELECT" + RESTAURANT_COLUMNS_SQL + """
 FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY serial_no) AS rn FROM raw_restaurant)
 WHERE rn = 1 AND id IS NOT NULL
 """

@@ -152,15 +152,20 @@ def read_layer(spark: SparkSession, root: str, layer: str) -> dict[str, DataFram
     return {name: parquet_scan(spark, root, layer, name) for name in LAYERS[layer]}
 
 
-def run_transform(spark: SparkSession, raw_root: str, output_root: str, as_of=None) -> DataFrame:
+def run_transform(spark: SparkSession, raw_root: str, output_root: str, as_of=None,
+                  stored_as: str | None = None) -> DataFrame:
     """All thirteen tables; returns (layer, table, rows), thirteen rows.
 
+    ``stored_as`` is the exports' format: parquet, csv or zip (default: the
+    session's setting).  All five are opened before anything is written, so a
+    run that lacks one leaves an earlier run's tables as they were.
+
     stage2 and stage3 read ``stage1`` back from Parquet, so the exports are
     cleaned once.  The stage1 counts bound the dimension sizes, which decide
     whether a dimension is broadcast.
     """
     as_of = resolve_as_of(spark, as_of)
-    stage1_rows = write_layer(clean_all(RawInputs(spark, raw_root), as_of), output_root, "stage1")
+    stage1_rows = write_layer(clean_all(RawInputs(spark, raw_root, stored_as), as_of), output_root, "stage1")
     cleaned = read_layer(spark, output_root, "stage1")
     stage2_rows = write_masters(spark, cleaned, output_root, stage1_rows)
     join_audits(cleaned, stage2_rows, stage1_rows)

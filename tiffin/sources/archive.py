@@ -45,6 +45,32 @@ def _member_lines(member: str, batch_lines: int):
     return emit
 
 
+def _archives(spark: SparkSession, path: str, archive_glob: str) -> DataFrame:
+    return (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", archive_glob)
+        .option("recursiveFileLookup", "true")
+        .load(path)
+        .select("content")
+    )
+
+
+def _holders(member: str):
+    def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for content in batch["content"]:
+                with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                    if member in archive.namelist():
+                        yield pd.DataFrame({"holds": [True]})
+
+    return emit
+
+
+def any_archive_holds(spark: SparkSession, path: str, member: str, archive_glob: str = "*.zip") -> bool:
+    """Whether some zip archive under ``path`` has ``member``; stops at the first partition that does."""
+    return not _archives(spark, path, archive_glob).mapInPandas(_holders(member), "holds boolean").isEmpty()
+
+
 def zip_csv_scan(
     spark: SparkSession,
     path: str,
@@ -64,12 +90,5 @@ def zip_csv_scan(
     parallelism comes from the number of archives, and each one must fit the
     ``binaryFile`` limit of 2 GiB.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", archive_glob)
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .select("content")
-    )
-    lines = files.mapInPandas(_member_lines(member, batch_lines), "line string")
+    lines = _archives(spark, path, archive_glob).mapInPandas(_member_lines(member, batch_lines), "line string")
     return parse_csv_lines(lines, schema, **options)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.settings import INPUT_FORMAT_CONF
-from tiffin.sources.archive import zip_csv_scan
+from tiffin.sources.archive import any_archive_holds, zip_csv_scan
 from tiffin.sources.csv import csv_scan
 from tiffin.tables import RAW_SCHEMAS, raw_schema
 
@@ -21,18 +21,20 @@ def raw_path(root: str, name: str, suffix: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{name}.{suffix}"
 
 
-def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw export bound to its declared schema.
+def read_raw(spark: SparkSession, root: str, name: str, stored_as: str | None = None) -> DataFrame:
+    """Read one raw export bound to its declared schema; an absent export is an error.
 
     From Parquet, only the columns a plan uses are read and row filters
     reach the scan as pushed predicates.
     """
     if name not in RAW_SCHEMAS:
         raise KeyError(f"unknown raw table {name!r}")
-    stored_as = spark.conf.get(INPUT_FORMAT_CONF, "parquet")
+    stored_as = stored_as or spark.conf.get(INPUT_FORMAT_CONF, "parquet")
     if stored_as == "csv":
         return csv_scan(spark, raw_path(root, name, "csv"), raw_schema(name))
     if stored_as == "zip":
+        if not any_archive_holds(spark, root, f"{name}.csv"):
+            raise FileNotFoundError(f"no archive under {root} holds {name}.csv")
         return zip_csv_scan(spark, root, f"{name}.csv", raw_schema(name))
     if stored_as != "parquet":
         raise ValueError(f"{INPUT_FORMAT_CONF} must be parquet, csv or zip, not {stored_as!r}")
@@ -40,14 +42,15 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class RawInputs:
-    """Lazily opened raw exports of one root folder."""
+    """Lazily opened raw exports of one root folder, in the session's input format or in ``stored_as``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, stored_as: str | None = None):
         self.spark = spark
         self.root = root
+        self.stored_as = stored_as
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.root, name)
+        return read_raw(self.spark, self.root, name, self.stored_as)
 
     @property
     def food(self) -> DataFrame:
