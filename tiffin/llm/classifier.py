@@ -153,23 +153,30 @@ def tree_rules(description: str) -> list[tuple[tuple[str, str, float], ...]]:
     return list(rules)
 
 
+def training_labels(labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality",
+                    max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
+    """(id, label) of the training part; of more than ``max_rows`` rows about that many, drawn by a hash of their id."""
+    known = labels.where(F.col(label_col).isin(0, 1) & in_training_part(id_col)).select(
+        F.col(id_col), F.col(label_col).cast("double").alias("label")
+    )
+    share = min(1.0, max_rows / max(1, known.count()))
+    return known.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000))
+
+
 def fit_quality(measured: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality",
                 max_rows: int = MAX_TRAINING_ROWS) -> RuleEnsemble:
     """Learn from the labelled documents of the training part.
 
-    ``measured`` has ``id_col`` and ``_statistics``.  Of more than ``max_rows``
-    labelled documents, about that many are used, drawn by a hash of their id.
+    ``measured`` has ``id_col`` and ``_statistics``, at least for the
+    documents that :func:`training_labels` draws; no others are used.
     If only one label occurs the model is its frequency, without labels 0.5.
     """
     spark = measured.sparkSession
-    known = labels.where(F.col(label_col).isin(0, 1) & in_training_part(id_col)).select(
-        F.col(id_col), F.col(label_col).cast("double").alias("label")
-    )
-    share = min(1.0, max_rows / max(1, known.count()))
-    drawn = known.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000))
+    drawn = training_labels(labels, id_col, label_col, max_rows)
     folder = new_run_folder(spark, "classifier")
     features = array_to_vector(F.array(*[F.col(f"{_BYTES}.{name}") for name in STATISTICS]))
-    measured.select(id_col, _BYTES).join(drawn, id_col).coalesce(8).write.parquet(f"{folder}/training")
+    # Not coalesce(), which would have eight tasks read and measure all texts.
+    measured.select(id_col, _BYTES).join(drawn, id_col).repartition(8).write.parquet(f"{folder}/training")
     rows = spark.read.parquet(f"{folder}/training").withColumn("features", features).cache()
     try:
         total, good = rows.agg(F.count("label"), F.sum("label")).first()
