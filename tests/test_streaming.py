@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tiffin.jobs import streaming as jobs
 from tiffin.plans import cleaning
 from tiffin.sources.raw import read_raw
 from tiffin.streaming import orders as S
@@ -68,3 +69,26 @@ def test_dedup_and_totals_streams(spark, data_dir, tmp_path):
     expected = cleaning.clean_orders(raw, AS_OF).groupBy("r_id").agg(
         F.count(F.lit(1)).alias("order_lines"), F.sum("sales_amount").cast("bigint").alias("total_amount"))
     assert _bag(S.latest_per_key(spark, totals_out, ["r_id"])) == _bag(expected)
+
+
+def test_snapshots_replace_older_changes(spark, data_dir, tmp_path):
+    raw = read_raw(spark, os.path.join(data_dir, "sf0.001"), "raw_orders")
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    raw.repartition(7).write.parquet(source)
+    totals = S.restaurant_running_totals(S.cleaned_order_stream(S.order_stream(spark, source, None, 1), AS_OF))
+    S.write_keyed_updates(totals, ["r_id"], out, str(tmp_path / "c"), snapshot_every=3).awaitTermination()
+    kept = spark.read.parquet(f"{out}/snapshots").select("batch_id").distinct().collect()
+    assert {r[0] for r in kept} == {2, 5}
+    expected = cleaning.clean_orders(raw, AS_OF).groupBy("r_id").agg(
+        F.count(F.lit(1)).alias("order_lines"), F.sum("sales_amount").cast("bigint").alias("total_amount"))
+    assert _bag(S.latest_per_key(spark, out, ["r_id"])) == _bag(expected)
+    # Changes that the snapshot covers are no longer read: blank them and the result stays.
+    spark.read.parquet(f"{out}/changes").where("batch_id = 0").limit(0).write.mode("overwrite").parquet(
+        f"{out}/changes/batch_id=0")
+    assert _bag(S.latest_per_key(spark, out, ["r_id"])) == _bag(expected)
+
+
+def test_empty_export_gives_empty_totals(spark, data_dir, tmp_path):
+    read_raw(spark, os.path.join(data_dir, "sf0.001"), "raw_orders").limit(0).write.parquet(f"{tmp_path}/raw_orders.parquet")
+    totals = jobs.streaming_restaurant_running_totals(spark, str(tmp_path))
+    assert totals.columns == ["r_id", "order_lines", "total_amount"] and totals.count() == 0

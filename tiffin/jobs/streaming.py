@@ -41,22 +41,23 @@ def streaming_redelivery_dedup(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{run}/orders_first_arrival")
 
 
+def _kept_current(results: DataFrame, keys: list[str], run: str) -> DataFrame:
+    """Run a streaming aggregate over all input and read back its results."""
+    _run(S.write_keyed_updates(results, keys, f"{run}/results", f"{run}/_checkpoints/results"))
+    current = S.latest_per_key(results.sparkSession, f"{run}/results", keys)
+    return results.sparkSession.createDataFrame([], results.schema) if current is None else current
+
+
 def streaming_restaurant_running_totals(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Per-restaurant lines and revenue kept current by a stream."""
-    run = new_run_folder(spark, "stream-restaurant")
     cleaned = S.cleaned_order_stream(raw_order_stream(spark, root), resolve_as_of(spark, as_of))
-    _run(S.write_keyed_updates(S.restaurant_running_totals(cleaned), ["r_id"], f"{run}/totals",
-                               f"{run}/_checkpoints/totals"))
-    return S.latest_per_key(spark, f"{run}/totals", ["r_id"])
+    return _kept_current(S.restaurant_running_totals(cleaned), ["r_id"], new_run_folder(spark, "stream-restaurant"))
 
 
 def streaming_daily_revenue(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Per-date lines and revenue kept current by a stream, late rows included."""
-    run = new_run_folder(spark, "stream-daily")
     cleaned = S.cleaned_order_stream(raw_order_stream(spark, root), resolve_as_of(spark, as_of))
-    _run(S.write_keyed_updates(S.daily_revenue(cleaned), ["order_date"], f"{run}/daily",
-                               f"{run}/_checkpoints/daily"))
-    return S.latest_per_key(spark, f"{run}/daily", ["order_date"])
+    return _kept_current(S.daily_revenue(cleaned), ["order_date"], new_run_folder(spark, "stream-daily"))
 
 
 def streaming_daily_revenue_with_watermark(spark: SparkSession, root: str, as_of=None,

@@ -19,6 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tiffin.plans.cleaning import clean_order_columns
 from tiffin.tables import raw_schema
 
+SNAPSHOT_EVERY = 100  # batches between two snapshots of a keyed result
+
 
 def order_stream(spark: SparkSession, path: str, file_glob: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -62,38 +64,67 @@ def drop_redeliveries(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["serial_no"])
 
 
-def _changelog_writer(output_path: str):
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Store ``df`` as the partition of one batch, replacing what an earlier try left there."""
+    df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("batch_id").parquet(path)
+
+
+def _changelog_writer(keys: list[str], output_path: str, snapshot_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(output_path)
-        )
+        if batch_id and batch_id % snapshot_every == 0:
+            current = latest_per_key(batch.sparkSession, output_path, keys)
+            if current is not None:
+                _write_batch(current, f"{output_path}/snapshots", batch_id - 1)
+        _write_batch(batch, f"{output_path}/changes", batch_id)
+
     return write
 
 
 def write_keyed_updates(df: DataFrame, keys: list[str], output_path: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Write the rows of a streaming aggregate that changed in each batch.
 
-    Each batch lands in its own ``batch_id`` partition and a replayed batch
-    replaces it, so the changelog is the same however often the query
-    restarts.  :func:`latest_per_key` reads the current result.
+    Each batch lands in its own ``batch_id`` partition of ``changes`` and a
+    replayed batch replaces it, so the changelog is the same however often
+    the query restarts.  Every ``snapshot_every`` batches the values of all
+    keys are stored in ``snapshots``, so that :func:`latest_per_key`, which
+    reads the current result, never scans older changes.
     """
     return (
         df.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_changelog_writer(output_path))
+        .foreachBatch(_changelog_writer(keys, output_path, snapshot_every))
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
 
-def latest_per_key(spark: SparkSession, output_path: str, keys: list[str]) -> DataFrame:
-    """Current value of each key in a changelog written by :func:`write_keyed_updates`."""
-    log = spark.read.parquet(output_path)
+def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def latest_per_key(spark: SparkSession, output_path: str, keys: list[str]) -> DataFrame | None:
+    """Current value of each key written by :func:`write_keyed_updates`; None before the first change.
+
+    Reads the newest finished snapshot and the changes since.  A snapshot is
+    finished once a later batch has been written.
+    """
+    log = _read_if_present(spark, f"{output_path}/changes")
+    if log is None:
+        return None
+    snapshots = _read_if_present(spark, f"{output_path}/snapshots")
+    if snapshots is not None:
+        newest = log.agg(F.max("batch_id")).first()[0]
+        upto = snapshots.where(F.col("batch_id") < newest).agg(F.max("batch_id")).first()[0]
+        if upto is not None:
+            log = snapshots.where(F.col("batch_id") == upto).unionByName(log.where(F.col("batch_id") > upto))
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
