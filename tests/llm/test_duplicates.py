@@ -6,8 +6,10 @@ import random
 import re
 
 import numpy as np
+import pytest
 import xxhash
 
+from tiffin.llm import substrings
 from tiffin.llm.lines import without_repeated_lines
 from tiffin.llm.simhash import agreeing_bands, band_masks, close_pairs, simhash_groups
 from tiffin.llm.substrings import without_repeated_strings
@@ -103,14 +105,7 @@ def test_suffix_arrays_match_sorting(monkeypatch):
                 assert shared[b] == same
 
 
-def test_repeated_strings_match_brute_force(spark):
-    rng = random.Random(4)
-    word = lambda: "".join(rng.choice("abcdé") for _ in range(rng.randint(1, 6)))
-    passage = " ".join(word() for _ in range(60))
-    texts = [(0, None), (1, ""), (2, "a" * 500), (3, "b" * 99)]
-    for i in range(4, 40):
-        at, cut = rng.randint(0, 150), rng.randint(50, 250)
-        texts.append((i, " ".join(word() for _ in range(30)) + passage[at:at + cut] + word() * 3 + passage[:cut]))
+def check_repeated_strings(spark, texts):
     seen = set()
     got = {r.doc_id: r for r in without_repeated_strings(table(spark, texts)).collect()}
     for i, text in texts:
@@ -123,4 +118,34 @@ def test_repeated_strings_match_brute_force(spark):
         kept = bytes(c for c, g in zip(data, gone) if not g)
         assert (got[i].n_bytes, got[i].n_removed, got[i].n_spans) == (len(data), sum(gone), len(re.findall(b"\1+", bytes(gone))))
         assert got[i].kept == kept and got[i].kept_sha256 == hashlib.sha256(kept).hexdigest()
+
+
+def test_repeated_strings_match_brute_force(spark):
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choice("abcdé") for _ in range(rng.randint(1, 6)))
+    passage = " ".join(word() for _ in range(60))
+    texts = [(0, None), (1, ""), (2, "a" * 500), (3, "b" * 99)]
+    for i in range(4, 40):
+        at, cut = rng.randint(0, 150), rng.randint(50, 250)
+        texts.append((i, " ".join(word() for _ in range(30)) + passage[at:at + cut] + word() * 3 + passage[:cut]))
+    check_repeated_strings(spark, texts)
     assert without_repeated_strings(table(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("crowd", [100, 10**9])
+def test_a_notice_that_many_texts_go_on_from_is_spread(spark, monkeypatch, crowd):
+    rng = random.Random(6)
+    notice = "".join(rng.choice("abcdefgh ") for _ in range(300))
+    own = lambda: "".join(rng.choice("abcdefgh ") for _ in range(rng.randint(80, 200)))
+    texts = [(i, own() + notice + own()) for i in range(400)]
+    texts += [(i + 400, text[150:] + own()) for i, text in texts[::9]]
+    largest, compare = 4000, substrings.later_windows
+
+    def bounded(ids, at, parts, length):
+        assert sum(map(len, parts)) <= 2 * largest
+        return compare(ids, at, parts, length)
+
+    monkeypatch.setattr(substrings, "SHARD_BYTES", largest)
+    monkeypatch.setattr(substrings, "CROWD_SEGMENTS", crowd, raising=False)
+    monkeypatch.setattr(substrings, "later_windows", bounded)
+    check_repeated_strings(spark, texts)

@@ -12,9 +12,12 @@ Such a segment of windows is described by its anchor, place and checksum:
 3. Those are packed into shards by anchor.  A suffix array of each shard, built
    by induced sorting, and its permuted common prefixes show which windows are
    equal and which of them came first.
-4. The removed windows of each document are joined and cut out.
+4. An anchor with more differing segments than a shard holds, such as the end
+   of a notice that many texts go on from, is not brought together.  Its windows
+   are spread by a hash of their whole content, so equal ones still meet.
+5. The removed windows of each document are joined and cut out.
 
-Work and memory follow the text, not the number of copies.
+Work and memory follow the text, not the number of copies or the use of an anchor.
 """
 
 from __future__ import annotations
@@ -40,9 +43,12 @@ LENGTH = 100
 ANCHOR_BYTES = 24
 HELD_SEGMENTS = 1_000_000  # descriptions that a task gathers before it sends them on
 SHARD_BYTES = 1 << 20  # text of differing segments that one suffix array takes in
+COUNTED_SEGMENTS = 16  # differing segments of one anchor from which a task reports their number
+CROWD_SEGMENTS = 250_000  # reported segments of one anchor from which even their descriptions stay apart
 SEGMENT = np.dtype([
     ("anchor", "u8"), ("check", "u8"), ("left", "u8"), ("right", "u8"), ("id", "i8"), ("at", "i8"), ("windows", "i4"),
 ])
+WINDOW = np.dtype([("anchor", "u8"), ("check", "u8"), ("id", "i8"), ("at", "i8"), ("windows", "i4")])
 
 
 def segments(raw: np.ndarray, offsets: np.ndarray, ids: np.ndarray, length: int) -> np.ndarray:
@@ -100,25 +106,33 @@ def comparable(found: np.ndarray) -> np.ndarray:
     return found[kept]
 
 
-_FOUND = "shard int, packed binary, id bigint, at bigint, windows int"
+_FOUND = "shard int, packed binary, anchor bigint, id bigint, at bigint, windows int"
+
+
+def sharded(found: np.ndarray, keys: np.ndarray, shards: int) -> tuple[list[int], list[bytes]]:
+    """(shard numbers, the packed descriptions of each)."""
+    shard = (keys % np.uint64(shards)).astype(np.int32)
+    order = np.argsort(shard, kind="stable")
+    found = found[order]
+    numbers, starts = np.unique(shard[order], return_index=True)
+    return numbers.tolist(), [found[a:b].tobytes() for a, b in itertools.pairwise([*starts, len(found)])]
 
 
 def _scan(length: int, shards: int):
     def packed(found: np.ndarray) -> pa.RecordBatch:
-        """A row for each shard's descriptions, and one for each run of windows that is settled here."""
+        """A row for each shard's descriptions, each run of windows that is settled here and each frequent anchor."""
         found, copies = firsts_and_copies(found)
-        shard = (found["anchor"] % np.uint64(shards)).astype(np.int32)
-        order = np.argsort(shard, kind="stable")
-        found, shard = found[order], shard[order]
-        numbers, starts = np.unique(shard, return_index=True)
-        blobs = [found[a:b].tobytes() for a, b in itertools.pairwise([*starts, len(found)])]
+        numbers, blobs = sharded(found, found["anchor"], shards)
         copies = joined_runs(copies)
-        none, n = [None] * len(copies), len(blobs)
+        anchors, counts = np.unique(found["anchor"], return_counts=True)
+        anchors, counts = anchors[counts >= COUNTED_SEGMENTS].view(np.int64), counts[counts >= COUNTED_SEGMENTS]
+        a, b, c = ([None] * len(x) for x in (blobs, copies, anchors))
         return pa.RecordBatch.from_arrays([
-            pa.array([*numbers.tolist(), *none], pa.int32()), pa.array([*blobs, *none], pa.binary()),
-            *(pa.array([*[None] * n, *copies[c].tolist()], t) for c, t in
-              (("id", pa.int64()), ("at", pa.int64()), ("windows", pa.int32()))),
-        ], ["shard", "packed", "id", "at", "windows"])
+            pa.array([*numbers, *b, *c], pa.int32()), pa.array([*blobs, *b, *c], pa.binary()),
+            pa.array([*a, *b, *anchors.tolist()], pa.int64()),
+            pa.array([*a, *copies["id"].tolist(), *c], pa.int64()), pa.array([*a, *copies["at"].tolist(), *c], pa.int64()),
+            pa.array([*a, *copies["windows"].tolist(), *counts.tolist()], pa.int32()),
+        ], ["shard", "packed", "anchor", "id", "at", "windows"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
@@ -147,14 +161,102 @@ def joined_runs(found: np.ndarray) -> np.ndarray:
     return joined
 
 
-def _meet(table: pa.Table) -> pa.Table:
-    """For the descriptions of a shard: copies, which go, and differing segments of one anchor, which are compared."""
-    found = np.frombuffer(b"".join(table.column("packed").to_pylist()), SEGMENT)
-    found, copies = firsts_and_copies(found)
-    found = comparable(found)
-    every = np.concatenate([copies, found])
-    anchors = pa.array(every["anchor"].view(np.int64), mask=np.arange(len(every)) < len(copies))
-    return pa.table({"anchor": anchors, **{c: pa.array(every[c]) for c in ("id", "at", "windows")}})
+_MET = "anchor bigint, id bigint, at bigint, windows int, spread boolean"
+
+
+def _without(crowds: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Packed descriptions without those of crowded anchors."""
+        for batch in batches:
+            found = (np.frombuffer(x, SEGMENT) for x in batch.column(1).to_pylist())
+            rest = [x[~np.isin(x["anchor"], crowds)].tobytes() for x in found]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rest, pa.binary())], ["shard", "packed"])
+
+    return run
+
+
+def _only(crowds: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The segments of crowded anchors, whose windows are spread."""
+        for batch in batches:
+            for packed in batch.column(1).to_pylist():
+                found = np.frombuffer(packed, SEGMENT)
+                found = found[np.isin(found["anchor"], crowds)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found["anchor"].view(np.int64)), *(pa.array(found[c]) for c in ("id", "at", "windows")),
+                     pa.array(np.ones(len(found), bool))], ["anchor", "id", "at", "windows", "spread"],
+                )
+
+    return run
+
+
+def _meet(length: int):
+    def run(table: pa.Table) -> pa.Table:
+        """For the descriptions of a shard: copies, which go, and differing segments of one anchor, which are compared."""
+        found = np.frombuffer(b"".join(table.column("packed").to_pylist()), SEGMENT)
+        found, copies = firsts_and_copies(found)
+        found = comparable(found)
+        _, anchor = np.unique(found["anchor"], return_inverse=True)
+        size = np.bincount(anchor, found["windows"] + length - 1.0)
+        every = np.concatenate([copies, found])
+        anchors = pa.array(every["anchor"].view(np.int64), mask=np.arange(len(every)) < len(copies))
+        spread = np.append(np.zeros(len(copies), bool), size[anchor] > SHARD_BYTES)
+        return pa.table({
+            "anchor": anchors, **{c: pa.array(every[c]) for c in ("id", "at", "windows")}, "spread": pa.array(spread),
+        })
+
+    return run
+
+
+def _spread(length: int, shards: int):
+    def packed(found: np.ndarray) -> pa.RecordBatch:
+        """A row for the first windows of each shard, and one for the runs of windows that are settled here."""
+        found, copies = firsts_and_copies(found)
+        numbers, blobs = sharded(found, found["anchor"], shards)
+        copies = joined_runs(copies)
+        settled, runs = sharded(copies, copies["id"].view(np.uint64), shards)
+        return pa.RecordBatch.from_arrays([
+            pa.array([*numbers, *settled], pa.int32()), pa.array([*blobs, *runs], pa.binary()),
+            pa.array([False] * len(blobs) + [True] * len(runs)),
+        ], ["shard", "packed", "settled"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Single windows of the segments to spread, described by a hash of their content and by their anchor."""
+        held, count = [], 0
+        for batch in text_slices(batches, "text"):
+            wanted = batch.column(2)
+            owner = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy())
+            anchor, at, windows, spread = (x.to_numpy(zero_copy_only=False) for x in wanted.flatten().flatten())
+            owner, anchor, at, windows = owner[spread], anchor[spread], at[spread], windows[spread]
+            if not len(owner):
+                continue
+            raw, offsets = text_bytes(batch.column(1))
+            segment = np.repeat(np.arange(len(owner)), windows)
+            place = at[segment] + np.arange(len(segment)) - (np.cumsum(windows) - windows)[segment]
+            found = np.empty(len(segment), WINDOW)
+            starts = offsets[owner[segment]] + place
+            found["anchor"] = span_hashes(raw, starts, starts + length)
+            found["check"] = anchor.view(np.uint64)[segment]
+            found["id"], found["at"], found["windows"] = batch.column(0).to_numpy()[owner[segment]], place, 1
+            held.append(found)
+            count += len(found)
+            if count >= HELD_SEGMENTS:
+                yield packed(np.concatenate(held))
+                held, count = [], 0
+        if held:
+            yield packed(np.concatenate(held))
+
+    return run
+
+
+def _settle(table: pa.Table) -> pa.Table:
+    """Runs of the windows of a shard that equal an earlier one, with those settled before."""
+    blobs = {True: [], False: []}
+    for packed, settled in zip(table.column("packed").to_pylist(), table.column("settled").to_pylist(), strict=True):
+        blobs[settled].append(packed)
+    settled, found = (np.frombuffer(b"".join(blobs[x]), WINDOW) for x in (True, False))
+    runs = np.concatenate([settled, joined_runs(firsts_and_copies(found)[1])])
+    return pa.table({c: pa.array(runs[c]) for c in ("id", "at", "windows")})
 
 
 def _fetch(length: int):
@@ -164,7 +266,10 @@ def _fetch(length: int):
             rows = []
             for id, text, wanted in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 data = text.encode()
-                rows += [(w["anchor"], id, w["at"], data[w["at"]:w["at"] + w["windows"] + length - 1]) for w in wanted]
+                rows += [
+                    (w["anchor"], id, w["at"], data[w["at"]:w["at"] + w["windows"] + length - 1])
+                    for w in wanted if not w["spread"]
+                ]
             columns = list(zip(*rows)) or [()] * 4
             yield pa.RecordBatch.from_arrays(
                 [*(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary())],
@@ -227,24 +332,31 @@ def repeated_windows(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     shards = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts.mapInArrow(_scan(length, shards), _FOUND).write.parquet(f"{folder}/segments")
     scanned = spark.read.parquet(f"{folder}/segments")
-    met = scanned.where("shard IS NOT NULL").select("shard", "packed").groupBy("shard").applyInArrow(
-        _meet, "anchor bigint, id bigint, at bigint, windows int"
-    )
+    packed = scanned.where("shard IS NOT NULL").select("shard", "packed")
+    crowds = np.array([r.anchor for r in scanned.where("anchor IS NOT NULL").groupBy("anchor").agg(
+        F.sum("windows").alias("segments")
+    ).where(F.col("segments") >= CROWD_SEGMENTS).collect()], np.int64).view(np.uint64)
+    few = packed.mapInArrow(_without(crowds), "shard int, packed binary") if len(crowds) else packed
+    met = few.groupBy("shard").applyInArrow(_meet(length), _MET)
+    if len(crowds):
+        met = met.unionByName(packed.mapInArrow(_only(crowds), _MET))
     met.write.parquet(f"{folder}/met")
     met = spark.read.parquet(f"{folder}/met")
     wanted = met.where("anchor IS NOT NULL").groupBy("id").agg(
-        F.collect_list(F.struct("anchor", "at", "windows")).alias("wanted")
+        F.collect_list(F.struct("anchor", "at", "windows", "spread")).alias("wanted")
     )
-    fetched = texts.join(wanted, "id").select("id", "text", "wanted").mapInArrow(
+    holders = texts.join(wanted, "id").select("id", "text", "wanted")
+    compared = holders.mapInArrow(
         _fetch(length), "anchor bigint, id bigint, at bigint, bytes binary"
-    )
-    compared = fetched.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        _compare(length), "id bigint, at bigint, windows int"
-    )
+    ).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare(length), "id bigint, at bigint, windows int")
+    if windows := met.where("spread").agg(F.sum("windows")).first()[0]:
+        compared = compared.unionByName(holders.mapInArrow(
+            _spread(length, shards + windows // HELD_SEGMENTS), "shard int, packed binary, settled boolean"
+        ).groupBy("shard").applyInArrow(_settle, "id bigint, at bigint, windows int"))
     compared.write.parquet(f"{folder}/compared")
     runs = ["id", "at", "windows"]
     return (
-        scanned.where("shard IS NULL").select(*runs).unionByName(met.where("anchor IS NULL").select(*runs))
+        scanned.where("id IS NOT NULL").select(*runs).unionByName(met.where("anchor IS NULL").select(*runs))
         .unionByName(spark.read.parquet(f"{folder}/compared"))
     )
 
