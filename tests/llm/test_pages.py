@@ -25,6 +25,15 @@ def test_article_text_without_its_surroundings():
     assert text_blocks(None) == text_blocks("") == text_blocks("<nav>only") == ([], [])
 
 
+def test_names_of_wrappers_and_sections_dont_hide_the_article():
+    for wrapper in ("class='content-sidebar-wrap'", "class='site has-sidebar'", "class='site sidebar'", "id=menu"):
+        page = f"<body><div {wrapper}><p>x</p><article><p>One<section id='related-work'><p>Two</section></article></div>"
+        assert text_blocks(page)[0] == ["One", "Two"]
+    page = "<article><p>One<div class='related-posts'><article>no</article></div></article><div id=comments><article>no</article></div>"
+    assert text_blocks(page) == (["One"], [])
+    assert text_blocks("<div class='site-footer'>no</div><div class='content-sidebar-wrap'>One</div>") == ([], ["One"])
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(3)
     for _ in range(1000):
