@@ -34,6 +34,18 @@ def test_names_of_wrappers_and_sections_dont_hide_the_article():
     assert text_blocks("<div class='site-footer'>no</div><div class='content-sidebar-wrap'>One</div>") == ([], ["One"])
 
 
+def test_elements_left_open_end_with_their_parent():
+    for start in ("<head><title>t</title><body>", "<head><meta charset=utf-8><noscript>x<body>", "<head><title>t</title>"):
+        assert text_blocks(f"<html>{start}<article><p>One</article>") == (["One"], [])
+        assert text_blocks(f"<html>{start}<b>One</b> two") == ([], ["One two"])
+    assert text_blocks("<head><title>t</title>One") == ([], ["One"])
+    for name in ("button", "svg", "select", "iframe", "noscript", "template"):
+        assert text_blocks(f"<article><div>One<{name}>x</div><p>Two</article>") == (["One", "Two"], [])
+        assert text_blocks(f"<article><p>One<{name}><i>x</i></{name}>two</article>") == (["One two"], [])
+    assert text_blocks("<article><p>One <svg/>two</div> three<table><tr><td class=ad>x<tr><td>Four") == (["One two", "three", "Four"], [])
+    assert text_blocks("<article>One<script>x</article><p>Two") == (["One"], [])
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(3)
     for _ in range(1000):
