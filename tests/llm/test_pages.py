@@ -75,6 +75,23 @@ def test_lines_of_the_nearest_page_are_deleted(spark):
     assert extract_text(spark.createDataFrame([], PAGES)).count() == 0
 
 
+def test_pages_of_a_flat_folder_are_compared_with_their_neighbours(spark):
+    frame, other = "<p>Site name</p><p>{}</p><p>About us</p>", "<p>Another layout</p><p>{}</p>"
+    rows = [(i, f"http://a.org/{i}", (other if i in (100, 139) else frame).format(f"t{i // 4}"), "", 0) for i in range(100, 140)]
+    rows += [(1, "http://a.orga/1", frame.format("alone"), "", 0)]
+    rows[0] = (100, "http://a.org/100", other.format("first"), "", 0)
+    rows[39] = (139, "http://a.org/139", other.format("last"), "", 0)
+    want = {i: f"t{i // 4}" for i in range(101, 139)}
+    want |= {100: "Another layout\nfirst", 139: "Another layout\nlast", 1: "Site name\nalone\nAbout us"}
+    for coalesce in ("true", "false"):
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+        try:
+            got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, PAGES)).collect()}
+        finally:
+            spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        assert got == want
+
+
 def test_archives_return_what_was_written(spark, scratch_dir):
     html = ["<p>é</p>", "<p>é</p>", None, "", "x" * 200_000, "b"]
     rows = [(9 - i, None if i == 5 else f"http://a.org/{i} é", h, "", 0) for i, h in enumerate(html)]
