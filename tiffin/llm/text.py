@@ -50,9 +50,10 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
-def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(starts, ends, text numbers) of the words, runs of bytes without ASCII white space, of every text."""
-    solid = ~IS_SPACE[raw]
+def word_spans(raw: np.ndarray, offsets: np.ndarray,
+               breaks: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(starts, ends, text numbers) of the words of every text: runs of bytes without ``breaks``, by default white space."""
+    solid = ~breaks[raw]
     edge = np.zeros(len(raw) + 1, bool)
     edge[offsets] = True
     opens, closes = solid.copy(), solid.copy()
@@ -62,6 +63,34 @@ def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts, np.flatnonzero(closes) + 1, np.searchsorted(offsets, starts, side="right") - 1
 
 
+def text_pieces(column: pa.Array, breaks: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """(bytes, offsets, number of the first text) of the texts; one longer than ``limit`` comes in pieces.
+
+    Pieces end after a byte marked in ``breaks``, so whatever lies between two such bytes stays whole.
+    """
+    raw, offsets = text_bytes(column)
+    if len(raw) <= limit or len(offsets) > 2:
+        yield raw, offsets, 0
+        return
+    start = 0
+    while start < len(raw):
+        stop = min(start + limit, len(raw))
+        while stop < len(raw) and not breaks[raw[stop - 1]]:
+            found = np.flatnonzero(breaks[raw[stop:stop + 4096]])
+            stop = min(stop + (int(found[0]) + 1 if len(found) else 4096), len(raw))
+        yield raw[start:stop], np.array([0, stop - start]), 0
+        start = stop
+
+
+def word_array(raw: np.ndarray, offsets: np.ndarray, breaks: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """(words as an Arrow array, their starts, their text numbers), words being runs of bytes without ``breaks``."""
+    starts, ends, texts = word_spans(raw, offsets, breaks)
+    bounds = np.zeros(len(starts) + 1, np.int64)
+    np.cumsum(ends - starts, out=bounds[1:])
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(raw[~breaks[raw]])]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), buffers), starts, texts
+
+
 _POWERS: dict[str, np.ndarray] = {}
 
 
