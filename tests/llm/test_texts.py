@@ -7,6 +7,7 @@ import re
 
 import sentencepiece
 
+from tiffin.llm import decontaminate
 from tiffin.llm.classifier import document_quality, fit_quality, score_quality, statistics, tree_rules, with_statistics
 from tiffin.llm.decontaminate import find_leaks, shingles
 from tiffin.llm.language import document_languages, fit_languages, predict_languages
@@ -113,7 +114,7 @@ def test_token_counts_of_empty_texts(spark):
     assert [r.n_tokens for r in rows.orderBy("doc_id").collect()] == [1, 1, 3]
 
 
-def test_leaks_match_brute_force(spark):
+def test_leaks_match_brute_force(spark, monkeypatch):
     rng = random.Random(6)
     text = lambda n: " ".join(rng.choice("abcdefgh") * 2 + str(rng.randint(0, 50)) for _ in range(n))
     items = [(i, text(n)) for i, n in enumerate((3, 5, 6, 20, 40, 41, 90))] + [(7, None), (3, text(20)), (None, "x")]
@@ -126,8 +127,12 @@ def test_leaks_match_brute_force(spark):
     for doc, body in enumerate(docs):
         for item, words in items:
             wanted = shingles(words)
-            if item is not None and wanted and len(wanted & shingles(body)) >= 0.8 * len(wanted):
+            if item is not None and wanted and len(wanted & shingles(body, min(5, len(words.split())))) >= 0.8 * len(wanted):
                 want.add((doc, item))
     found = find_leaks(table(spark, docs), spark.createDataFrame(items, "item_id bigint, text string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == want and found.count() == len(want) > 10
+    assert {item for _, item in want} >= {0, 3}  # an item of three words among them
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 2000)  # several blocks of items
+    found = find_leaks(table(spark, docs), spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == want and found.count() == len(want)
     assert find_leaks(table(spark, docs), spark.createDataFrame([], "item_id bigint, text string")).count() == 0
