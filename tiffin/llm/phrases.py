@@ -38,7 +38,7 @@ MIN_COUNT = 100
 MAX_WORDS = 5
 TOP = 2000
 BITMAP_BITS = 1 << 26  # 8 MB for each worker, whatever the size of the corpus
-SLICE_BYTES = 8 << 20  # texts whose phrases a worker counts together
+SLICE_BYTES = 2 << 20  # texts whose phrases a worker counts together
 SALTS = 16  # parts that a join deals a frequent word's phrases to
 
 PIECE_ENDS = np.zeros(256, bool)
