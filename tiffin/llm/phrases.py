@@ -10,14 +10,16 @@ remainder, count) entries, and adding up equal entries merges the filters of
 all workers.  From the entries that stay, the inverse permutation gives the
 words back.
 
-A phrase can't be more frequent than its parts.  Phrases are counted by length,
-and a longer one only where both its shorter halves reached the least count.
-Which did is passed on as a bitmap of fixed size over hashes: a mix-up there
-counts a phrase in vain but never loses one, so the bitmap needs no growth.
+A phrase can't be more frequent than its parts.  Pairs are counted where both
+words reached the least count, longer phrases where all their pairs did.  Which
+did is passed on as a bitmap of fixed size over hashes: a mix-up there counts a
+phrase in vain but never loses one, so the bitmap needs no growth.  The texts
+are read three times: for words, pairs and longer phrases.
 """
 
 from __future__ import annotations
 
+import functools
 import itertools
 import sys
 from collections.abc import Iterator
@@ -133,38 +135,47 @@ def _bitmap(entries: DataFrame):
     return entries.sparkSession.sparkContext.broadcast(bitmap)
 
 
-def _count_phrases(size: int, seed: int, frequent):
-    """Entries of the phrases of ``size`` words both of whose halves, one word shorter, may be frequent."""
+def _count_phrases(sizes: range, known_size: int, seed: int, frequent):
+    """Entries of the phrases of ``sizes`` words in which every run of ``known_size`` words may be frequent.
+
+    Shorter remainders are filled up with zeros.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = frequent.value
         for names, langs, ids, _, codes, pieces in _words(batches, seed):
-            if len(codes) < size:
+            words, runs = ids[codes], len(codes) - known_size + 1
+            if runs < 1:
                 continue
-            words, shorter = ids[codes], len(codes) - size + 2
-            halves = [words[k:k + shorter] for k in range(size - 1)]
-            at = _bit(quotients(halves), _language_keys(names)[langs[:shorter]])
+            at = _bit(quotients([words[k:k + runs] for k in range(known_size)]), _language_keys(names)[langs[:runs]])
             known = (bitmap[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
-            at = np.flatnonzero(known[:-1] & known[1:] & (pieces[:shorter - 1] == pieces[size - 1:]))
-            columns = [words[at + k] for k in range(size)]
-            columns[0], langs = quotients(columns), langs[at]
-            heads, counts = count_equal([*columns, langs])
-            yield pa.RecordBatch.from_arrays(
-                [names.take(pa.array(langs[heads])), *(pa.array(c[heads].view(np.int64)) for c in columns), pa.array(counts)],
-                ["lang", "quotient", *(f"r{k}" for k in range(1, size)), "n"])
+            for size in sizes:
+                places = max(0, len(codes) - size + 1)
+                whole = pieces[:places] == pieces[len(codes) - places:]
+                for k in range(size - known_size + 1):
+                    whole &= known[k:k + places]
+                at = np.flatnonzero(whole)
+                columns = [words[at + k] for k in range(size)]
+                columns[0], owners = quotients(columns), langs[at]
+                heads, counts = count_equal([*columns, owners])
+                columns = [c[heads] for c in columns] + [np.zeros(len(heads), np.uint64)] * (sizes[-1] - size)
+                yield pa.RecordBatch.from_arrays(
+                    [names.take(pa.array(owners[heads])), pa.array(np.full(len(heads), size, np.int32)),
+                     *(pa.array(c.view(np.int64)) for c in columns), pa.array(counts)],
+                    ["lang", "size", "quotient", *(f"r{k}" for k in range(1, sizes[-1])), "n"])
 
     return run
 
 
-def _restore(size: int):
+def _restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(lang, ids, n) of entries: the word ids of every phrase in their order."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            quotient, *remainder = (batch.column(k).to_numpy().view(np.uint64) for k in range(1, size + 1))
+    for batch in batches:
+        sizes = batch.column(1).to_numpy()
+        for size in np.unique(sizes).tolist():
+            rows = batch.filter(pa.array(sizes == size))
+            quotient, *remainder = (rows.column(k).to_numpy().view(np.uint64) for k in range(2, size + 2))
             ids = np.stack([first_words(quotient, remainder), *remainder], axis=1).view(np.int64)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(ids) + 1, dtype=np.int32) * size), pa.array(ids.ravel()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists, batch.column(size + 1)], ["lang", "ids", "n"])
-
-    return run
+            yield pa.RecordBatch.from_arrays([rows.column(0), lists, rows.column(rows.num_columns - 1)], ["lang", "ids", "n"])
 
 
 def _stored(table: DataFrame, folder: str) -> DataFrame:
@@ -196,17 +207,19 @@ def frequent_phrases(texts: DataFrame, words: DataFrame, seed: int, min_count: i
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(entries.view(np.int64))], ["lang", "quotient"])
 
     entries = words.where(F.col("n") >= min_count).select("lang", "id").mapInArrow(first_entries, "lang string, quotient bigint")
-    phrases = None
-    for size in range(2, max_words + 1):
-        keys = ["lang", "quotient", *(f"r{k}" for k in range(1, size))]
-        schema = ", ".join(["lang string", *(f"{k} bigint" for k in keys[1:]), "n bigint"])
+    phrases = []
+    for sizes, known_size in ((range(2, 3), 1), (range(3, max_words + 1), 2)):
+        if not sizes:
+            break
+        keys = ["quotient", *(f"r{k}" for k in range(1, sizes[-1]))]
+        schema = ", ".join(["lang string, size int", *(f"{k} bigint" for k in keys), "n bigint"])
         frequent = _bitmap(entries)
-        merged = texts.mapInArrow(_count_phrases(size, seed, frequent), schema).groupBy(*keys).agg(F.sum("n").alias("n"))
-        entries = _stored(merged.where(F.col("n") >= min_count), f"{folder}/phrases-{size}")
+        found = texts.mapInArrow(_count_phrases(sizes, known_size, seed, frequent), schema)
+        merged = found.groupBy("lang", "size", *keys).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+        entries = _stored(merged, f"{folder}/entries-{sizes[-1]}")
         frequent.destroy()
-        found = entries.mapInArrow(_restore(size), "lang string, ids array<bigint>, n bigint")
-        phrases = found if phrases is None else phrases.unionByName(found)
-    return _stored(phrases, f"{folder}/phrases")
+        phrases.append(entries.mapInArrow(_restore, "lang string, ids array<bigint>, n bigint"))
+    return _stored(functools.reduce(DataFrame.unionByName, phrases), f"{folder}/phrases")
 
 
 def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", min_count: int = MIN_COUNT,
