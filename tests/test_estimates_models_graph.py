@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tiffin.jobs.common import Cleaned
 from tiffin.operators.graph import bipartite_components, component_sizes
-from tiffin.operators.sketches import bernoulli_sample, numbered_copies
+from tiffin.operators.sketches import sample_lines, unit_hash
 from tiffin.plans import estimates, models
 from tiffin.plans.analytics import with_restaurant
 
@@ -59,17 +59,18 @@ def test_heavy_hitters_exact(spark, sf):
 def test_sample_is_reproducible_wherever_the_input_lies(spark, sf, scratch_dir):
     orders = Cleaned(spark, sf).raw.orders
     orders.repartition(7).write.parquet(f"{scratch_dir}/moved")
-    raw, moved = numbered_copies(orders), numbered_copies(spark.read.parquet(f"{scratch_dir}/moved"))
-    a = bernoulli_sample(raw, 0.1, 3, ["serial_no", "_copy"])
-    b = bernoulli_sample(moved, 0.1, 3, ["serial_no", "_copy"])
-    c = bernoulli_sample(raw, 0.1, 4, ["serial_no", "_copy"])
-    def ids(df):
-        return sorted(tuple(r) for r in df.select("serial_no", "_copy").collect())
-
-    assert ids(a) == ids(b) != ids(c)
-    n, k = orders.count(), a.count()
-    assert raw.count() == n
-    assert abs(k - 0.1 * n) <= 3 * (n * 0.1 * 0.9) ** 0.5 + 1
+    moved = spark.read.parquet(f"{scratch_dir}/moved")
+    def rows(df):
+        return sorted(map(str, df.collect()))
+
+    a, b, c = (rows(sample_lines(df, 0.1, seed)) for df, seed in ((orders, 3), (moved, 3), (orders, 4)))
+    assert a == b != c
+    # The same draw with every row numbered among its copies.
+    copies = orders.groupBy(orders.columns).count().withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("count").cast("int"))))
+    assert copies.where("_copy > 1").count() > 0
+    assert rows(copies.where(unit_hash(["serial_no", "_copy"], 3) < 0.1).select(orders.columns)) == a
+    n = orders.count()
+    assert abs(len(a) - 0.1 * n) <= 3 * (n * 0.1 * 0.9) ** 0.5 + 1
 
 
 def test_models_meet_quality_bars(spark, sf):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.jobs.common import Cleaned
-from tiffin.operators.sketches import bernoulli_sample, numbered_copies
+from tiffin.operators.sketches import sample_lines
 from tiffin.plans import cleaning, estimates, marts
 from tiffin.settings import resolve_as_of
 from tiffin.sources.raw import RawInputs
@@ -43,8 +43,6 @@ def stratified_order_sample(spark: SparkSession, root: str, as_of=None, fraction
     """
     as_of = resolve_as_of(spark, as_of)
     c = Cleaned(spark, root, as_of)
-    raw = numbered_copies(RawInputs(spark, root).orders)
-    sampled = bernoulli_sample(raw, fraction, seed, ["serial_no", "_copy"])
-    orders = cleaning.clean_orders(sampled, as_of)
+    orders = cleaning.clean_orders(sample_lines(RawInputs(spark, root).orders, fraction, seed), as_of)
     master = marts.complete_master_table(marts.orders_users_master(orders, c.users), c.restaurant)
     return master.select("order_date", "city", "r_id", "user_id", "sales_amount")

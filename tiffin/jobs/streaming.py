@@ -66,6 +66,8 @@ def streaming_daily_revenue_with_watermark(spark: SparkSession, root: str, as_of
     run = new_run_folder(spark, "stream-watermark")
     as_of = resolve_as_of(spark, as_of)
     cleaned = S.cleaned_order_stream(S.dated_lines(raw_order_stream(spark, root)), as_of)
-    located = S.with_city(cleaned, Cleaned(spark, root, as_of).restaurant)
+    # Stored once, so that the batches don't each clean the restaurants again.
+    Cleaned(spark, root, as_of).restaurant_columns("city").write.parquet(f"{run}/cities")
+    located = S.with_city(cleaned, spark.read.parquet(f"{run}/cities"))
     _run(S.daily_city_revenue_closing(located, f"{run}/daily_city", f"{run}/_checkpoints/daily_city", lateness_days))
     return S.closed_days(spark, f"{run}/daily_city")

@@ -94,16 +94,24 @@ def lookup_join(
     its own size statistics (broadcast only below
     ``spark.sql.autoBroadcastJoinThreshold``) and adaptive execution may
     switch to a broadcast from measured sizes.
-    NULL keys never match.  The dimension key column is dropped.
+    NULL keys never match.  In a left join their rows are spread over all
+    tasks by the rest of the row, where a plain shuffle join would send them to
+    a single one.  The dimension key column is dropped.
     """
-    if dim_rows is not None and estimated_bytes(dim, dim_rows) <= broadcast_max_bytes:
+    small = dim_rows is not None and estimated_bytes(dim, dim_rows) <= broadcast_max_bytes
+    if small:
         dim = F.broadcast(dim)
     if fact_key == dim_key:
         renamed = f"_dim_{dim_key}"
         dim = dim.withColumnRenamed(dim_key, renamed)
         dim_key = renamed
-    joined = fact.join(dim, fact[fact_key] == dim[dim_key], how)
-    return joined.drop(dim_key)
+    match = fact[fact_key] == dim[dim_key]
+    others = [fact[f.name] for f in fact.schema.fields if f.name != fact_key and "map" not in f.dataType.simpleString()]
+    if how == "left" and others and not small:
+        # A second join key: 0 wherever there is a key to match, and any number where there is none.
+        spread = F.when(fact[fact_key].isNull(), F.xxhash64(*others)).otherwise(F.lit(0))
+        match &= spread == F.when(dim[dim_key].isNull(), F.lit(1)).otherwise(F.lit(0)).cast("bigint")
+    return fact.join(dim, match, how).drop(dim_key)
 
 
 def inner_lookup(fact, dim, fact_key, dim_key, dim_rows=None):

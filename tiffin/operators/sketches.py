@@ -62,11 +62,16 @@ def bernoulli_sample(df: DataFrame, fraction: float | Column, seed: int, id_cols
     return df.where(unit_hash(id_cols, seed) < fraction)
 
 
-def numbered_copies(df: DataFrame, name: str = "_copy") -> DataFrame:
-    """``df`` with equal rows numbered from 1, so that a row and its number tell every row apart.
+def sample_lines(df: DataFrame, fraction: float, seed: int, number: str = "serial_no") -> DataFrame:
+    """A Bernoulli sample of rows that are copies of each other if they agree in ``number``.
 
-    Unlike a row's place in its file, this doesn't change when the input is
-    moved, copied or written anew.
+    Each row is drawn by its number and its place among the copies, so the
+    sample doesn't change when the input is moved, copied or written anew.
+    Only the numbers are counted; of the whole rows no more than the sampled
+    ones are shuffled.
     """
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    return copies.select(*df.columns, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias(name))
+    firsts = bernoulli_sample(df, fraction, seed, [number, F.lit(1)]).dropDuplicates([number])
+    repeated = df.groupBy(number).agg(F.count(F.lit(1)).cast("int").alias("_copies")).where("_copies > 1")
+    places = repeated.select(number, F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("_copy"))
+    drawn = bernoulli_sample(places, fraction, seed, [number, "_copy"])
+    return firsts.unionByName(df.join(drawn, number).dropDuplicates([number, "_copy"]).select(df.columns))
