@@ -7,7 +7,7 @@ import zipfile
 import pytest
 
 from tiffin.sinks.parquet import parquet_scan, parquet_sink
-from tiffin.sources.archive import zip_csv_scan
+from tiffin.sources.archive import any_archive_holds, zip_csv_scan
 from tiffin.sources.csv import csv_scan
 from tiffin.sources.raw import read_raw
 from tiffin.tables import RAW_SCHEMAS
@@ -59,6 +59,17 @@ def test_zip_archives_give_the_csv_rows(spark, data_dir, tmp_path):
     assert sorted(os.listdir(zips)) == before
 
 
+def test_archive_above_two_gib(spark, tmp_path):
+    path = tmp_path / "large export.zip"
+    with open(path, "wb") as file:
+        file.truncate(5 << 30)  # a hole before the archive, as in self-extracting ones; takes no space on disk
+    with zipfile.ZipFile(path, "a", zipfile.ZIP_DEFLATED) as archive:
+        archive.writestr("a.csv", "n,t\n1,x\n2,\n")
+    assert path.stat().st_size > 5 << 30
+    assert any_archive_holds(spark, str(tmp_path), "a.csv") and not any_archive_holds(spark, str(tmp_path), "b.csv")
+    assert [tuple(r) for r in zip_csv_scan(spark, str(tmp_path), "a.csv", "n int, t string").collect()] == [(1, "x"), (2, None)]
+
+
 def test_parquet_sink_replaces(spark, data_dir, tmp_path):
     src = read_raw(spark, os.path.join(data_dir, "odd"), "raw_orders")
     root = str(tmp_path)

@@ -1,4 +1,9 @@
-"""CSV members read straight out of zip archives, in parallel across archives."""
+"""CSV members read straight out of zip archives, in parallel across archives.
+
+Spark lists the archives; each task opens its own ones in place, reads the
+directory at the archive's end and inflates the wanted member as a stream.  So
+neither an archive nor a member is ever held whole, whatever its size.
+"""
 
 from __future__ import annotations
 
@@ -6,8 +11,11 @@ import io
 import sys
 import zipfile
 from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
 
 import pandas as pd
+import pyarrow.fs as pafs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -21,12 +29,27 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Lines handed to Spark per Arrow batch, so memory per task stays bounded.
 LINES_PER_BATCH = 50_000
 
+READ_BYTES = 4 << 20  # an archive is read in pieces of this size
+
+
+@contextmanager
+def open_archive(path: str) -> Iterator[zipfile.ZipFile]:
+    """The zip archive at ``path``, as Spark lists it, opened where it lies."""
+    scheme, _, rest = path.partition(":")
+    if scheme == "file":
+        files, name = pafs.LocalFileSystem(), "/" + rest.lstrip("/")
+    else:
+        scheme = {"s3a": "s3", "s3n": "s3"}.get(scheme, scheme)
+        files, name = pafs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
+    with io.BufferedReader(files.open_input_file(name), READ_BYTES) as file, zipfile.ZipFile(file) as archive:
+        yield archive
+
 
 def _member_lines(member: str, batch_lines: int):
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for content in batch["content"]:
-                with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            for path in batch["path"]:
+                with open_archive(path) as archive:
                     if member not in archive.namelist():
                         continue
                     with archive.open(member) as raw:
@@ -46,20 +69,21 @@ def _member_lines(member: str, batch_lines: int):
 
 
 def _archives(spark: SparkSession, path: str, archive_glob: str) -> DataFrame:
+    """Paths of the archives; without their content, which ``binaryFile`` then doesn't load."""
     return (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", archive_glob)
         .option("recursiveFileLookup", "true")
         .load(path)
-        .select("content")
+        .select("path")
     )
 
 
 def _holders(member: str):
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for content in batch["content"]:
-                with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            for path in batch["path"]:
+                with open_archive(path) as archive:
                     if member in archive.namelist():
                         yield pd.DataFrame({"holds": [True]})
 
@@ -82,13 +106,13 @@ def zip_csv_scan(
 ) -> DataFrame:
     """Rows of the CSV ``member`` of every zip archive under ``path``.
 
-    Archives are listed and loaded by Spark's ``binaryFile`` source, one
-    archive per task, and stay untouched; other members are ignored.  Each
-    member's first line is its header.  Lines are split on line breaks
+    Archives stay untouched and other members are neither read nor inflated.
+    Each member's first line is its header.  Lines are split on line breaks
     (quoted line breaks are not supported) and parsed with the same rules as
-    :func:`tiffin.sources.csv.csv_scan`.  A zip archive cannot be split, so
-    parallelism comes from the number of archives, and each one must fit the
-    ``binaryFile`` limit of 2 GiB.
+    :func:`tiffin.sources.csv.csv_scan`.  A deflated member cannot be split,
+    so parallelism comes from the number of archives; their size is not
+    limited.  Executors reach the archives through Arrow's file systems
+    (local or mounted folders, HDFS, S3, Google Cloud Storage, Azure).
     """
     lines = _archives(spark, path, archive_glob).mapInPandas(_member_lines(member, batch_lines), "line string")
     return parse_csv_lines(lines, schema, **options)
