@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tiffin.operators.seen import first_arrivals
 from tiffin.plans.cleaning import clean_order_columns
 from tiffin.tables import raw_schema
 
@@ -55,13 +56,13 @@ def append_to_table(df: DataFrame, output_path: str, checkpoint: str, trigger: d
 
 
 def drop_redeliveries(stream: DataFrame) -> DataFrame:
-    """Keep the first arrival of each ``serial_no``; later copies are dropped.
+    """Keep the first arrival of each ``serial_no``; later copies are dropped, however late.
 
-    The seen numbers live in the state store, across batches and restarts.
-    The state grows with the number of distinct serial numbers; a state
-    store backed by RocksDB keeps it on disk.
+    The seen numbers live in the state store, across batches and restarts, as
+    ranges: exports number their lines in sequence, so the state grows with
+    the gaps between them and not with the lines.
     """
-    return stream.dropDuplicates(["serial_no"])
+    return first_arrivals(stream, "serial_no")
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
