@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.cleaning import fill_default
-from tiffin.operators.quantiles import exact_median
+from tiffin.operators.quantiles import median_of_counts, stored_value_counts
 from tiffin.operators.relational import left_lookup, preview
 from tiffin.plans.cleaning import CLEANED_CTES
 from tiffin.plans.marts import MASTER_CTES, MENU_MASTER_CTES, UNKNOWN_RESTAURANT, UNKNOWN_USER
@@ -50,18 +50,19 @@ def restaurant_performance(orders: DataFrame, restaurant: DataFrame) -> DataFram
 def menu_price_analysis(menu: DataFrame) -> DataFrame:
     """Per dish cuisine: item counts and min / max / mean / exact median price.
 
-    The median comes from :func:`tiffin.operators.quantiles.exact_median`,
-    which ranks only a narrow bracket around the middle of each cuisine, so
-    a cuisine with a third of all dishes never sorts its prices in one task.
+    The menu is read once, into counts per cuisine and price; all figures come
+    from those.
     """
-    stats = menu.groupBy("cuisine").agg(
-        F.count(F.lit(1)).alias("items"),
-        F.count("price").alias("priced_items"),
+    counts = stored_value_counts(menu, "cuisine", "price")
+    priced = F.sum(F.when(F.col("price").isNotNull(), F.col("n")))
+    stats = counts.groupBy("cuisine").agg(
+        F.sum("n").alias("items"),
+        F.coalesce(priced, F.lit(0)).alias("priced_items"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
-        F.avg("price").alias("avg_price"),
+        (F.sum(F.col("price") * F.col("n")) / priced).alias("avg_price"),
     )
-    median = exact_median(menu, "cuisine", "price").withColumnRenamed("cuisine", "_cuisine")
+    median = median_of_counts(counts, "cuisine", "price").withColumnRenamed("cuisine", "_cuisine")
     return stats.join(median, stats["cuisine"].eqNullSafe(median["_cuisine"]), "left").select(
         "cuisine", "items", "priced_items", "min_price", "max_price", "avg_price",
         F.col("median").alias("median_price"),
