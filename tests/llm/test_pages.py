@@ -8,6 +8,7 @@ import struct
 import zipfile
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from tiffin.llm.html import extract_text, shared_lines, text_blocks
 from tiffin.llm.warc import read_archives, write_archives, zip_members
@@ -110,6 +111,17 @@ def test_archives_return_what_was_written(spark, scratch_dir):
     assert read_archives(write_archives(spark.createDataFrame([], PAGES), f"{scratch_dir}/none")).count() == 0
 
 
+def test_reading_is_spread_over_tasks(spark, scratch_dir):
+    rng = random.Random(4)
+    rows = [(i, None, rng.randbytes(1 << 19).hex(), "", 0) for i in range(24)]
+    files = write_archives(spark.createDataFrame(rows, PAGES).coalesce(1), f"{scratch_dir}/one")
+    assert files.count() == 1 and files.first().path.startswith("file:")
+    plain = files.selectExpr("regexp_replace(path, '^file:/*', '/') AS path")
+    for archives in (files, plain):
+        read = read_archives(archives).select("page_id", F.spark_partition_id().alias("task")).collect()
+        assert sorted(r.page_id for r in read) == list(range(24)) and len({r.task for r in read}) >= 3
+
+
 def test_zip64_directory():
     plain = io.BytesIO()
     with zipfile.ZipFile(plain, "w") as archive:

@@ -16,6 +16,7 @@ import base64
 import datetime as dt
 import hashlib
 import io
+import math
 import re
 import struct
 import sys
@@ -27,7 +28,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm.text import text_slices
@@ -38,13 +39,21 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 DATA_MEMBER, INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.cdx"
 ARCHIVE_BYTES = 64 << 20  # a task starts a new archive beyond this size
 RANGE_BYTES = 4 << 20  # neighbouring records are read together up to this size
+TASK_BYTES = 128 << 20  # a reading task gets about this much, or less while cores are free
 MIN_REVISIT_BYTES = 0
 _MAX32, _MAX16 = 0xFFFFFFFF, 0xFFFF
 
 
-def open_path(path: str) -> tuple[pafs.FileSystem, str]:
-    """The file system and path within it, for a local path or any address that Arrow knows."""
-    return pafs.FileSystem.from_uri(path if re.match(r"[a-zA-Z][\w+.-]*:", path) else f"file://{path}")
+def open_path(address: str) -> tuple[pafs.FileSystem, str]:
+    """The file system and path within it of an address that names its file system."""
+    return pafs.FileSystem.from_uri(address)
+
+
+def with_file_system(spark: SparkSession, path: Column) -> Column:
+    """Paths as addresses that mean the same on every executor: those without a file system are in the session's default one."""
+    default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///").rstrip("/")
+    whole = F.concat(F.lit(default if default != "file:" else "file://"), path)
+    return F.when(path.rlike(r"^[a-zA-Z][a-zA-Z0-9+.-]*:"), path).otherwise(whole)
 
 
 # --- writing -------------------------------------------------------------------------------------
@@ -134,6 +143,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     repeated = spark.read.parquet(f"{own}/repeated")
     refers_to = F.when((F.length("payload") >= min_revisit_bytes) & (F.col("first_id") != F.col("page_id")), F.col("first_id"))
     stamp = (date or dt.datetime.now(dt.UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
+    folder = spark.range(1).select(with_file_system(spark, F.lit(folder))).first()[0]
     rows.join(repeated, "digest", "left").select("page_id", "url", "payload", refers_to.alias("refers_to")).mapInArrow(
         _write(folder, stamp), "path string, records bigint"
     ).write.parquet(f"{own}/files")
@@ -263,14 +273,23 @@ def read_archives(files: DataFrame, with_payload: bool = True) -> DataFrame:
     the full payload, ``record_type``, ``refers_to`` and ``payload``, which is
     empty for revisits.  Payloads of responses are checked against their
     digest; a damaged record fails the read.  The work is spread by ranges of
-    records, not by files.
+    records, not by files, over tasks whose number follows the records' size.
     """
     schema = (
         "page_id bigint, url string, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, "
         "payload binary"
     )
-    ranges = files.select("path").repartition(F.col("path")).mapInArrow(_ranges, "path string, start bigint, sizes array<bigint>")
-    return ranges.repartition("path", "start").mapInArrow(_records(with_payload), schema)
+    spark = files.sparkSession
+    folder = new_run_folder(spark, "warc-ranges")
+    files.select(with_file_system(spark, F.col("path")).alias("path")).repartition(F.col("path")).mapInArrow(
+        _ranges, "path string, start bigint, sizes array<bigint>"
+    ).write.parquet(folder)
+    ranges = spark.read.parquet(folder)
+    size = F.sum(F.aggregate("sizes", F.lit(0).cast("bigint"), lambda total, x: total + x))
+    n, stored = ranges.select(F.count(F.lit(1)), F.coalesce(size, F.lit(0))).first()
+    # A number given here stays as it is, where adaptive execution would merge such short rows into one task.
+    tasks = max(1, min(n, spark.sparkContext.defaultParallelism), math.ceil(stored / TASK_BYTES))
+    return ranges.repartition(tasks).mapInArrow(_records(with_payload), schema)
 
 
 def page_archive_records(spark: SparkSession, root: str) -> DataFrame:
