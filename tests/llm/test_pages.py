@@ -47,6 +47,15 @@ def test_elements_left_open_end_with_their_parent():
     assert text_blocks("<article>One<script>x</article><p>Two") == (["One"], [])
 
 
+def test_attributes_are_read_as_browsers_do():
+    for attributes in ("class=it's", "title='a>b'", 'data-x = "<p>" y', "data-class=ad", 'title="class=ad"', "a='\"' b", 'x"y', "alt=5\"", "a<b"):
+        assert text_blocks(f"<article><p>One<p {attributes}>Two</p>Three</article>")[0] == ["One", "Two", "Three"]
+    for attributes in ("class=ad", "CLASS = 'ad'", 'x=1 class="big ad"', "class=ad class=x", "role=search"):
+        assert text_blocks(f"<article><p>One<p {attributes}>Two</p>Three</article>")[0] == ["One", "Three"]
+    assert text_blocks("<div role=main><p>One</div><p>Two") == (["One"], ["Two"])
+    assert text_blocks("<p>1 < 2 and <3</p>") == ([], ["1 < 2 and <3"])
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(3)
     for _ in range(1000):
