@@ -32,15 +32,19 @@ LINES_PER_BATCH = 50_000
 READ_BYTES = 4 << 20  # an archive is read in pieces of this size
 
 
+def locate(path: str) -> tuple[pafs.FileSystem, str]:
+    """The file system of a path as Spark lists it, and the path within; one without a scheme is local."""
+    scheme, _, rest = path.partition(":")
+    if path.startswith("/") or scheme == "file":
+        return pafs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    scheme = {"s3a": "s3", "s3n": "s3"}.get(scheme, scheme)
+    return pafs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
+
+
 @contextmanager
 def open_archive(path: str) -> Iterator[zipfile.ZipFile]:
-    """The zip archive at ``path``, as Spark lists it, opened where it lies."""
-    scheme, _, rest = path.partition(":")
-    if scheme == "file":
-        files, name = pafs.LocalFileSystem(), "/" + rest.lstrip("/")
-    else:
-        scheme = {"s3a": "s3", "s3n": "s3"}.get(scheme, scheme)
-        files, name = pafs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
+    """The zip archive at ``path``, opened where it lies."""
+    files, name = locate(path)
     with io.BufferedReader(files.open_input_file(name), READ_BYTES) as file, zipfile.ZipFile(file) as archive:
         yield archive
 
