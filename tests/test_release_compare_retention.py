@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tiffin.jobs import io, models, transform
 from tiffin.jobs.common import Cleaned
 from tiffin.plans import retention
-from tiffin.plans.compare import row_changes, transform_runs_diff
+from tiffin.plans.compare import _both, perhaps_changed, row_changes, transform_runs_diff
 from tiffin.sinks.parquet import parquet_scan, parquet_sink
 
 SECRET = "made up for the test"
@@ -114,3 +114,13 @@ def test_recommendations_are_the_most_popular_untried(spark, data_dir, sf):
     expected = {(u, n, r) for u, seen in tried.items()
                 for n, r in enumerate([r for r in popular if r not in seen][:10], 1)}
     assert {tuple(r) for r in models.restaurant_recommendations(spark, root).collect()} == expected
+
+
+def test_most_unchanged_rows_are_compared_by_hash_only(spark, scratch_dir):
+    old = spark.range(20_000).selectExpr("id", "nullif(id % 3, 0) AS a", "nullif(id % 3, 0) AS b", "array(id, NULL) AS c")
+    new = old.selectExpr("id", "IF(id < 10, NULL, a) AS a", "IF(id < 10, a, b) AS b", "c")
+    near, old_rows = perhaps_changed(_both(old, new), f"{scratch_dir}/digests")
+    assert old_rows == 20_000 and near.count() < 10_000
+    changed = lambda counts: sorted(map(str, counts.where("_old != _new").collect()))
+    assert changed(row_changes(old, new)) == changed(near.groupBy("id", "a", "b", "c").agg(
+        F.sum("_old").alias("_old"), F.sum("_new").alias("_new")))
