@@ -29,3 +29,18 @@ def test_rows_without_a_key_are_spread_over_all_tasks(spark, shuffle_joins, key)
     parts = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert len(parts) == 8 and max(parts) < 2 * 8000 / 8
     assert inner_lookup(fact, dim, key, "id").count() == sum(name is not None for name in found.values())
+
+
+def test_rows_of_a_frequent_key_are_not_sorted(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = spark.range(9000).select(F.when(F.col("id") % 3 > 0, 7).otherwise(F.col("id") % 50).alias("key"), "id")
+        dim = spark.range(40).select(F.col("id").alias("key"), F.concat(F.lit("name "), "id").alias("name"))
+        joined = left_lookup(fact, dim, "key", "key")
+        assert joined.where("name = 'name 7'").count() == 6000 + 60
+        joined.collect()
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin" in plan.split("Initial Plan")[0] and "Sort [" not in plan.split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

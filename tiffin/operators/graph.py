@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.operators.relational import prefer_hash_joins
 from tiffin.settings import work_root
 
 
@@ -44,6 +45,7 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     NULL end are ignored.  Nodes without an edge to another node are absent.
     """
     work_root(edges.sparkSession)
+    prefer_hash_joins(edges.sparkSession)
     links = (
         edges.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
         .select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct().checkpoint()
