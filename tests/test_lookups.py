@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tiffin.operators.relational import inner_lookup, left_lookup
+from tiffin.operators.relational import TASK_BYTES_CONF, inner_lookup, left_lookup
+from tiffin.sources.raw import RawInputs
 
 PLAIN_JOINS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -44,3 +45,16 @@ def test_rows_of_a_frequent_key_are_not_sorted(spark):
         assert "ShuffledHashJoin" in plan.split("Initial Plan")[0] and "Sort [" not in plan.split("Initial Plan")[0]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_tasks_take_in_less_unless_the_session_has_its_own_size(spark, scratch_dir):
+    before = spark.conf.get(TASK_BYTES_CONF)
+    try:
+        for own, want in ((None, "16m"), ("64m", "64m"), ("5m", "5m")):
+            spark.conf.unset(TASK_BYTES_CONF)
+            if own:
+                spark.conf.set(TASK_BYTES_CONF, own)
+            RawInputs(spark, scratch_dir)
+            assert spark.conf.get(TASK_BYTES_CONF) == want
+    finally:
+        spark.conf.set(TASK_BYTES_CONF, before)
