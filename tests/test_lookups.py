@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tiffin.operators.relational import TASK_BYTES_CONF, inner_lookup, left_lookup
+from tiffin.operators.relational import SCAN_BYTES_CONF, TASK_BYTES_CONF, inner_lookup, left_lookup
 from tiffin.sources.raw import RawInputs
 
 PLAIN_JOINS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -58,3 +58,16 @@ def test_tasks_take_in_less_unless_the_session_has_its_own_size(spark, scratch_d
             assert spark.conf.get(TASK_BYTES_CONF) == want
     finally:
         spark.conf.set(TASK_BYTES_CONF, before)
+
+
+def test_tasks_scan_less_of_a_file_unless_the_session_has_its_own_size(spark, scratch_dir):
+    before = spark.conf.get(SCAN_BYTES_CONF)
+    try:
+        for own, want in ((None, "32m"), ("128m", "128m"), ("5m", "5m")):
+            spark.conf.unset(SCAN_BYTES_CONF)
+            if own:
+                spark.conf.set(SCAN_BYTES_CONF, own)
+            RawInputs(spark, scratch_dir)
+            assert spark.conf.get(SCAN_BYTES_CONF) == want
+    finally:
+        spark.conf.set(SCAN_BYTES_CONF, before)
